@@ -15,8 +15,10 @@ from repolens.operators import code_metrics as cm
 from repolens.operators import dependencies as dep
 from repolens.operators import search
 from repolens.operators import snapshots
-from repolens.plans import dataset, history
+from repolens.plans import dataset, history, report
 from repolens.plans.summary import repo_summary as _repo_summary
+from repolens.session import checkpoint_root
+from repolens.sources import results
 from repolens.sources import tables as t
 
 
@@ -267,3 +269,55 @@ def validate_audit_records(spark: SparkSession, base: str) -> DataFrame:
 def cve_id_quality(spark: SparkSession, base: str) -> DataFrame:
     """Advisory ids of audit records classified as CVE, GHSA or malformed."""
     return audit.cve_id_quality(t.audit_records(spark, base))
+
+
+# -- earlier result files -----------------------------------------------------------
+
+def scan_csv_tolerant(spark: SparkSession, base: str) -> DataFrame:
+    """Cells of every CSV result file in long form."""
+    return results.scan_csv_tolerant(t.result_files(spark, base)).drop("_position")
+
+
+def scan_json_records(spark: SparkSession, base: str) -> DataFrame:
+    """Fields of every JSON result file's records in long form."""
+    return results.scan_json_records(t.result_files(spark, base)).drop("_position")
+
+
+def _parsed_results(spark: SparkSession, base: str) -> results.ParsedResults:
+    return results.ParsedResults(t.result_files(spark, base))
+
+
+def load_result_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Catalog of the loadable tables of each results folder."""
+    return results.load_result_tables(_parsed_results(spark, base)).drop("modified_at", "format")
+
+
+def coerce_numeric(spark: SparkSession, base: str) -> DataFrame:
+    """Numeric profile of every column of every loaded result table."""
+    return report.coerce_numeric(_parsed_results(spark, base))
+
+
+def resolve_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Column roles of every audit-like result table."""
+    return report.resolve_columns(_parsed_results(spark, base))
+
+
+def vulnerability_report(spark: SparkSession, base: str) -> DataFrame:
+    """Derived vulnerability tables of each results folder, with their sources and sizes."""
+    return report.vulnerability_report(_parsed_results(spark, base))
+
+
+def publish_report(spark: SparkSession, base: str) -> DataFrame:
+    """Publish every loaded and derived result table; returns the manifest."""
+    out = f"{checkpoint_root(spark)}/published_report"
+    return report.publish_report(_parsed_results(spark, base), out)
+
+
+def build_results_report(spark: SparkSession, base: str) -> DataFrame:
+    """Whole report job: load, clean, derive and publish; returns the manifest."""
+    return publish_report(spark, base)
+
+
+def result_summary_history(spark: SparkSession, base: str) -> DataFrame:
+    """Summary records of every earlier results folder as one typed table."""
+    return report.result_summary_history(_parsed_results(spark, base))

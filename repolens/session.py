@@ -11,11 +11,13 @@ from pyspark.sql import SparkSession
 # Runtime SQL settings every job needs.
 #  - UTC: week buckets and timestamp parsing are defined in UTC.
 #  - LAST_WIN: a package.json object may repeat a key; the last value counts.
+#  - duplicate JSON keys in result files: the last value counts.
 #  - AQE with skew-join splitting: one monorepo can hold a large share of all
 #    files, so skewed join partitions are split at run time.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -31,12 +33,13 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str = "local[*]", app_name: str = "repolens", shuffle_partitions: int = 8,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  driver_memory: str = "8g", extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's settings; for scripts and tests."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
@@ -50,13 +53,22 @@ def build_session(master: str = "local[*]", app_name: str = "repolens", shuffle_
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Persistent tables and streaming checkpoints live below it, so every
-    executor can reach them and they survive executor loss. The setting must
-    be present; the library never falls back to a machine-local folder.
+    Persistent tables, published datasets and streaming checkpoints live
+    below it, so every executor can reach them and they survive executor
+    loss. On a cluster the setting must be present. Only in local mode, where
+    one machine runs every task, is a fresh temporary folder used and
+    recorded in the session when the setting is absent.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
-    return root.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="repolens-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    root = root.rstrip("/")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{root}/rdd")
+    return root
