@@ -15,9 +15,10 @@ from repolens.operators import code_metrics as cm
 from repolens.operators import dependencies as dep
 from repolens.operators import search
 from repolens.operators import snapshots
-from repolens.plans import dataset, history, report
+from repolens.plans import collection, dataset, history, report
 from repolens.plans.summary import repo_summary as _repo_summary
 from repolens.session import checkpoint_root
+from repolens.sources import archives as archive_source
 from repolens.sources import results
 from repolens.sources import tables as t
 
@@ -321,3 +322,33 @@ def build_results_report(spark: SparkSession, base: str) -> DataFrame:
 def result_summary_history(spark: SparkSession, base: str) -> DataFrame:
     """Summary records of every earlier results folder as one typed table."""
     return report.result_summary_history(_parsed_results(spark, base))
+
+
+# -- archives and collection --------------------------------------------------------
+
+def expand_archives(spark: SparkSession, base: str) -> DataFrame:
+    """One row per member file of every stored archive."""
+    return archive_source.expand_archives(t.archives(spark, base))
+
+
+def archive_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Code and dependency metrics of every downloaded archive."""
+    return collection.archive_metrics(t.archives(spark, base))
+
+
+def collect_repo_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """The collection job: top five JavaScript repositories measured from their archives.
+
+    The rows are also written as CSV and JSON below the checkpoint folder.
+    """
+    rows = collection.collect_repo_metrics(t.search_responses(spark, base), t.archives(spark, base))
+    out = f"{checkpoint_root(spark)}/collect_repo_metrics"
+    rows = rows.checkpoint(eager=True)
+    collection.write_collection(rows, f"{out}/summary_csv", f"{out}/summary_json")
+    return rows
+
+
+def collection_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Which repositories are searched, downloaded and collected."""
+    return collection.collection_gaps(t.search_responses(spark, base), t.archives(spark, base),
+                                      t.source_files(spark, base))

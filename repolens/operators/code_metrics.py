@@ -115,7 +115,8 @@ def measure_files(files: DataFrame) -> DataFrame:
     return current_files(files, _measure)
 
 
-def _measure(d: DataFrame) -> DataFrame:
+def _measure(d: DataFrame, extra_key: tuple[str, ...] = ()) -> DataFrame:
+    """Per-file measurements of ``d`` (see ``measure_files``); keeps FILE_KEY and ``extra_key``."""
     content = F.col("content")
     js = _readable_col() & is_loc_file(_path_col())
     manifest = is_manifest(_path_col())
@@ -123,6 +124,7 @@ def _measure(d: DataFrame) -> DataFrame:
     valid = manifest_valid(content, parsed)
     rows = d.select(
         *FILE_KEY,
+        *extra_key,
         "size_bytes",
         _readable_col().alias("readable"),
         js.alias("is_js"),
