@@ -13,6 +13,7 @@ from repolens.operators import advisories as adv
 from repolens.operators import audit
 from repolens.operators import code_metrics as cm
 from repolens.operators import dependencies as dep
+from repolens.operators import graph, models, similarity
 from repolens.operators import search
 from repolens.operators import snapshots
 from repolens.plans import collection, dataset, history, report
@@ -352,3 +353,35 @@ def collection_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Which repositories are searched, downloaded and collected."""
     return collection.collection_gaps(t.search_responses(spark, base), t.archives(spark, base),
                                       t.source_files(spark, base))
+
+
+# -- package graph and models -------------------------------------------------------
+
+def dependency_closure(spark: SparkSession, base: str) -> DataFrame:
+    """Per repository: size and depth of its dependency tree through the package graph."""
+    return graph.dependency_closure(t.source_files(spark, base))
+
+
+def transitive_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """Per repository: exposure to advisories through dependencies of dependencies."""
+    return graph.transitive_exposure(t.source_files(spark, base), t.advisories(spark, base))
+
+
+def package_rank(spark: SparkSession, base: str) -> DataFrame:
+    """PageRank of packages in the dependency graph."""
+    return graph.package_rank(t.source_files(spark, base))
+
+
+def vuln_risk_model(spark: SparkSession, base: str) -> DataFrame:
+    """Regularised logistic model of audit findings from dependency counts."""
+    return models.vuln_risk_model(t.audit_records(spark, base))
+
+
+def complexity_size_regression(spark: SparkSession, base: str) -> DataFrame:
+    """Least-squares fit of mean complexity against code size and dependencies."""
+    return models.complexity_size_regression(cm.repo_code_metrics(cm.measure_files(t.source_files(spark, base))))
+
+
+def near_duplicate_files(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of nearly identical source files in different repositories."""
+    return similarity.near_duplicate_files(t.source_files(spark, base))
