@@ -281,3 +281,35 @@ def approx_loc_percentiles(files: DataFrame) -> DataFrame:
         F.col("_q")[1].cast("long").alias("p90"),
         F.col("_q")[2].cast("long").alias("p99"),
     )
+
+
+# Reference SQL (DuckDB) over the current trees, used by the tests.
+_CURRENT_FILES_SQL = """
+WITH latest AS (SELECT repo, max(collected_at) AS collected_at FROM source_files GROUP BY repo),
+cur AS (SELECT DISTINCT ON (f.repo, f.path, f.collected_at) f.* FROM source_files f JOIN latest USING (repo, collected_at))
+"""
+FILTER_SOURCE_FILES_SQL = _CURRENT_FILES_SQL + """
+SELECT repo,
+  count(*) FILTER (WHERE content IS NOT NULL AND suffix(path, '.js'))::BIGINT AS loc_files,
+  count(*) FILTER (WHERE content IS NOT NULL AND size_bytes <= 1000000
+    AND (suffix(path, '.js') OR suffix(path, '.jsx') OR suffix(path, '.ts') OR suffix(path, '.tsx')))::BIGINT
+    AS complexity_files,
+  count(*) FILTER (WHERE content IS NULL)::BIGINT AS unreadable_files
+FROM cur GROUP BY repo
+"""
+PHYSICAL_LOC_SQL = _CURRENT_FILES_SQL + """
+SELECT repo, coalesce(sum(CASE WHEN content IS NOT NULL AND suffix(path, '.js') THEN
+    length(regexp_replace(content, '\\r\\n|\\r|\\n', 'x', 'g')) - length(regexp_replace(content, '\\r\\n|\\r|\\n', '', 'g'))
+    + CASE WHEN content <> '' AND NOT (suffix(content, chr(10)) OR suffix(content, chr(13))) THEN 1 ELSE 0 END
+  END), 0)::BIGINT AS physical_lines
+FROM cur GROUP BY repo
+"""
+LANGUAGE_MIX_SQL = _CURRENT_FILES_SQL + """
+, named AS (SELECT *, regexp_extract(path, '[^/]*$') AS name FROM cur)
+SELECT repo,
+  CASE WHEN regexp_matches(name, '.\\.') OR regexp_matches(name, '^[^.].*\\.')
+       THEN lower(regexp_extract(name, '\\.([^.]*)$', 1)) ELSE '' END AS suffix,
+  count(*)::BIGINT AS files, coalesce(sum(size_bytes), 0)::BIGINT AS bytes,
+  count(*) FILTER (WHERE content IS NULL)::BIGINT AS unreadable
+FROM named GROUP BY ALL
+"""

@@ -125,3 +125,65 @@ def star_growth(responses: DataFrame) -> DataFrame:
         gained.alias("gained"),
         F.when(seconds != 0, gained / (seconds / F.lit(86_400_000_000.0))).alias("per_day"),
     )
+
+
+# Reference SQL (DuckDB) for the search-derived tables, used by the tests.
+PARSE_REPO_SEARCH_SQL = """
+SELECT response_id, pos::INTEGER AS position, it.full_name AS repo, it.html_url AS url,
+  it.stargazers_count AS stars, it.forks_count AS forks, it.size AS size_kb,
+  TRY_CAST(it.updated_at AS TIMESTAMPTZ) AS updated_at,
+  'https://codeload.github.com/' || it.full_name || '/zip/refs/heads/' || coalesce(it.default_branch, 'main')
+    AS download_url,
+  it.language AS language, fetched_at
+FROM (SELECT response_id, fetched_at, unnest(items) AS it, unnest(range(1, len(items) + 1)) AS pos
+      FROM search_responses)
+"""
+LATEST_REPOS_SQL = """
+WITH hits AS (""" + PARSE_REPO_SEARCH_SQL + """),
+ranked AS (SELECT *,
+  row_number() OVER (PARTITION BY repo ORDER BY fetched_at DESC, response_id DESC, position ASC) AS rn,
+  count(*) OVER (PARTITION BY repo) AS sightings,
+  min(fetched_at) OVER (PARTITION BY repo) AS first_seen
+  FROM hits WHERE repo IS NOT NULL)
+SELECT repo, url, stars, forks, size_kb, updated_at, download_url, language, fetched_at,
+  sightings::BIGINT AS sightings, first_seen
+FROM ranked WHERE rn = 1
+"""
+TOP_REPOS_SQL = """
+WITH repos AS (""" + LATEST_REPOS_SQL + """)
+SELECT (row_number() OVER (ORDER BY stars DESC NULLS LAST, repo))::INTEGER AS rank,
+  repo, stars, forks, size_kb, download_url, language
+FROM repos WHERE lower(language) = 'javascript'
+ORDER BY rank LIMIT 5
+"""
+TOP_REPOS_PER_LANGUAGE_SQL = """
+WITH repos AS (""" + LATEST_REPOS_SQL + """),
+ranked AS (SELECT lower(language) AS language_key, repo, stars,
+  (row_number() OVER (PARTITION BY lower(language) ORDER BY stars DESC NULLS LAST, repo))::INTEGER AS rank FROM repos)
+SELECT language_key, rank, repo, stars FROM ranked WHERE rank <= 10
+"""
+STAR_HISTORY_WEEKLY_SQL = """
+WITH hits AS (""" + PARSE_REPO_SEARCH_SQL + """),
+w AS (SELECT *, date_trunc('week', fetched_at AT TIME ZONE 'UTC') AS week_start FROM hits WHERE repo IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY repo, week_start
+  ORDER BY fetched_at DESC, response_id DESC, position ASC) AS rn FROM w)
+SELECT repo, week_start, max(stars) AS max_stars, min(stars) AS min_stars,
+  max(stars) FILTER (WHERE rn = 1) AS last_stars, max(forks) FILTER (WHERE rn = 1) AS last_forks,
+  count(*)::BIGINT AS hits
+FROM ranked GROUP BY repo, week_start
+"""
+STAR_GROWTH_SQL = """
+WITH hits AS (""" + PARSE_REPO_SEARCH_SQL + """),
+ranked AS (SELECT *,
+  row_number() OVER (PARTITION BY repo ORDER BY fetched_at ASC, response_id ASC, position ASC) AS first_rn,
+  row_number() OVER (PARTITION BY repo ORDER BY fetched_at DESC, response_id DESC, position ASC) AS last_rn
+  FROM hits WHERE repo IS NOT NULL),
+g AS (SELECT repo,
+  max(fetched_at) FILTER (WHERE first_rn = 1) AS first_at, max(fetched_at) FILTER (WHERE last_rn = 1) AS last_at,
+  max(stars) FILTER (WHERE first_rn = 1) AS first_stars, max(stars) FILTER (WHERE last_rn = 1) AS last_stars
+  FROM ranked GROUP BY repo)
+SELECT repo, first_at, last_at, first_stars, last_stars, last_stars - first_stars AS gained,
+  CASE WHEN last_at <> first_at THEN (last_stars - first_stars)
+    / ((epoch_us(last_at) - epoch_us(first_at)) / 86400000000.0) END AS per_day
+FROM g
+"""

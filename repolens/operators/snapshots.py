@@ -62,3 +62,11 @@ def previous_and_latest(files: DataFrame) -> DataFrame:
         .agg(F.max("collected_at").alias("before_at"))
     )
     return after.join(before, "repo", "left").select("repo", "before_at", "after_at")
+
+
+# Reference SQL (DuckDB) for the current trees, used by the tests.
+LATEST_SNAPSHOT_FILES_SQL = """
+WITH latest AS (SELECT repo, max(collected_at) AS collected_at FROM source_files GROUP BY repo)
+SELECT DISTINCT ON (f.repo, f.path, f.collected_at) f.repo, f.path, f.size_bytes, f.content, f.error, f.collected_at
+FROM source_files f JOIN latest USING (repo, collected_at)
+"""
