@@ -83,18 +83,24 @@ def function_complexity(files: DataFrame) -> DataFrame:
     """One row per function of eligible current files: repo, path, line, ccn."""
     funcs = current_files(
         files,
-        lambda d: scan_functions(d),
+        _complexity_input,
         key=["repo", "path", "collected_at", "line", "column"],
+        python_stage=lambda d: scan_functions(d, filtered=True),
     )
     return funcs.select("repo", "path", "line", "ccn")
 
 
+def _complexity_input(d: DataFrame) -> DataFrame:
+    eligible = _readable_col() & is_complexity_file(_path_col(), F.col("size_bytes"))
+    return d.where(eligible).select(*FILE_KEY, "content")
+
+
 def avg_complexity(files: DataFrame) -> DataFrame:
     """Per repository: function count and mean complexity over all its functions (0.0 when none)."""
-    rows = current_files(files, lambda d: with_complexity(d.select(
+    rows = current_files(files, lambda d: d.select(
         *FILE_KEY,
         F.when(_readable_col() & is_complexity_file(_path_col(), F.col("size_bytes")), F.col("content")).alias("scan_text"),
-    )))
+    ), python_stage=with_complexity)
     return rows.groupBy("repo").agg(
         F.coalesce(F.sum("functions"), F.lit(0)).cast("long").alias("functions"),
         F.coalesce(F.sum("complexity_sum"), F.lit(0)).cast("long").alias("_ccn"),
@@ -112,13 +118,31 @@ def measure_files(files: DataFrame) -> DataFrame:
     dev_dependencies, functions, complexity_sum. Metric columns are null
     where they do not apply.
     """
-    return current_files(files, _measure)
+    return current_files(files, _content_for_metrics,
+                         python_stage=lambda d: with_complexity(measure_native(d)))
+
+
+def _content_for_metrics(d: DataFrame) -> DataFrame:
+    """Narrow rows before the spreading shuffle: text only for files some metric reads."""
+    needed = has_suffix(_path_col(), COMPLEXITY_SUFFIXES) | is_manifest(_path_col())
+    return d.select(*FILE_KEY, "size_bytes", _readable_col().alias("readable"),
+                    F.when(needed, F.col("content")).alias("content"))
 
 
 def _measure(d: DataFrame, extra_key: tuple[str, ...] = ()) -> DataFrame:
     """Per-file measurements of ``d`` (see ``measure_files``); keeps FILE_KEY and ``extra_key``."""
+    return with_complexity(measure_native(d, extra_key))
+
+
+def measure_native(d: DataFrame, extra_key: tuple[str, ...] = ()) -> DataFrame:
+    """The built-in-expression part of ``_measure``; ``scan_text`` carries the text to scan.
+
+    A ``readable`` column, when present, says which rows had text (the text
+    itself may have been dropped because no metric reads it).
+    """
     content = F.col("content")
-    js = _readable_col() & is_loc_file(_path_col())
+    readable = F.col("readable") if "readable" in d.columns else _readable_col()
+    js = readable & is_loc_file(_path_col())
     manifest = is_manifest(_path_col())
     parsed = parse_manifest(F.when(manifest, content))
     valid = manifest_valid(content, parsed)
@@ -126,7 +150,7 @@ def _measure(d: DataFrame, extra_key: tuple[str, ...] = ()) -> DataFrame:
         *FILE_KEY,
         *extra_key,
         "size_bytes",
-        _readable_col().alias("readable"),
+        readable.alias("readable"),
         js.alias("is_js"),
         F.when(js, code_lines(content)).alias("code_lines"),
         F.when(js, physical_lines(content)).alias("physical_lines"),
@@ -134,9 +158,9 @@ def _measure(d: DataFrame, extra_key: tuple[str, ...] = ()) -> DataFrame:
         F.when(manifest, valid).alias("valid_manifest"),
         F.when(manifest & valid, section_size(parsed.getField("dependencies"))).alias("dependencies"),
         F.when(manifest & valid, section_size(parsed.getField("devDependencies"))).alias("dev_dependencies"),
-        F.when(_readable_col() & is_complexity_file(_path_col(), F.col("size_bytes")), content).alias("scan_text"),
+        F.when(readable & is_complexity_file(_path_col(), F.col("size_bytes")), content).alias("scan_text"),
     )
-    return with_complexity(rows)
+    return rows
 
 
 def repo_code_metrics(measured: DataFrame) -> DataFrame:
@@ -162,14 +186,14 @@ def file_metrics(files: DataFrame) -> DataFrame:
 
     def per_file(d: DataFrame) -> DataFrame:
         d = d.where(eligible)
-        return with_complexity(d.select(
+        return d.select(
             "repo", "path", "collected_at", "size_bytes",
             code_lines(F.col("content")).alias("code_lines"),
             physical_lines(F.col("content")).alias("physical_lines"),
             F.when(is_complexity_file(_path_col(), F.col("size_bytes")), F.col("content")).alias("scan_text"),
-        ))
+        )
 
-    return current_files(files, per_file).select(
+    return current_files(files, per_file, python_stage=with_complexity).select(
         "repo", "path", "size_bytes", "code_lines", "physical_lines", "functions", "complexity_sum",
     )
 
@@ -181,7 +205,8 @@ def complexity_hotspots(files: DataFrame, top: int = 10) -> DataFrame:
     repository are first cut to the top ``top`` within each (repo, path) group
     so the final window sorts a bounded number of rows per repository file.
     """
-    funcs = current_files(files, lambda d: scan_functions(d), key=["repo", "path", "collected_at", "line", "column"])
+    funcs = current_files(files, _complexity_input, key=["repo", "path", "collected_at", "line", "column"],
+                          python_stage=lambda d: scan_functions(d, filtered=True))
     order = [F.col("ccn").desc(), F.col("path").asc(), F.col("line").asc(), F.col("column").asc()]
     per_file = funcs.withColumn("_r", F.row_number().over(Window.partitionBy("repo", "path").orderBy(*order)))
     per_file = per_file.where(F.col("_r") <= top)

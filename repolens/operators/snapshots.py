@@ -25,18 +25,34 @@ def latest_snapshots(files: DataFrame) -> DataFrame:
     return files.groupBy("repo").agg(F.max("collected_at").alias("collected_at"))
 
 
+def spread_partitions(spark) -> int:
+    """Partition count for spreading per-file Python work over every core."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, 2 * spark.sparkContext.defaultParallelism)
+
+
 def current_files(files: DataFrame, per_file: Callable[[DataFrame], DataFrame] | None = None,
-                  key: list[str] | None = None) -> DataFrame:
+                  key: list[str] | None = None,
+                  python_stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Rows of every repository's latest snapshot, repeats removed.
 
     ``per_file`` maps the filtered rows to narrower ones (for example file
     metrics) before the de-duplication shuffle; its output must keep the
     ``key`` columns, by default repo, path and collected_at.
+
+    ``python_stage`` (for example the complexity scanner) runs after the
+    rows are hash-partitioned on (repo, path, collected_at) with an explicit
+    partition count that adaptive execution keeps: the Python work is spread
+    evenly (one repository's many files land in many tasks), and the
+    de-duplication that follows needs exactly this partitioning, so it adds
+    no further shuffle.
     """
     latest = latest_snapshots(files)
     rows = files.join(latest, ["repo", "collected_at"], "left_semi")
     if per_file is not None:
         rows = per_file(rows)
+    if python_stage is not None:
+        rows = python_stage(rows.repartition(spread_partitions(files.sparkSession), *FILE_KEY))
     return rows.dropDuplicates(key or FILE_KEY)
 
 
