@@ -13,7 +13,7 @@ from repolens.operators import advisories as adv
 from repolens.operators import audit
 from repolens.operators import code_metrics as cm
 from repolens.operators import dependencies as dep
-from repolens.operators import graph, models, similarity
+from repolens.operators import graph, models, quality, similarity
 from repolens.operators import search
 from repolens.operators import snapshots
 from repolens.plans import collection, dataset, history, report
@@ -31,6 +31,11 @@ def latest_snapshot_files(spark: SparkSession, base: str) -> DataFrame:
     return snapshots.latest_snapshot_files(t.source_files(spark, base))
 
 
+def validate_source_files(spark: SparkSession, base: str) -> DataFrame:
+    """Problem rows of the collected source files, once per issue."""
+    return quality.validate_source_files(t.source_files(spark, base))
+
+
 def filter_source_files(spark: SparkSession, base: str) -> DataFrame:
     """Per repository: files eligible for line counting and for complexity."""
     return cm.filter_source_files(t.source_files(spark, base))
