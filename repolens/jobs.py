@@ -22,6 +22,16 @@ from repolens.session import checkpoint_root
 from repolens.sources import archives as archive_source
 from repolens.sources import results
 from repolens.sources import tables as t
+from repolens.sources.sinks import write_csv, write_json
+from repolens.streaming import tables as keyed
+
+
+def _out(spark: SparkSession, base: str, name: str) -> str:
+    """Output folder of a job for one input folder, below the checkpoint folder."""
+    import hashlib
+
+    tag = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/{name}/{tag}"
 
 
 # -- current trees and code metrics -------------------------------------------------
@@ -32,8 +42,14 @@ def latest_snapshot_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_source_files(spark: SparkSession, base: str) -> DataFrame:
-    """Problem rows of the collected source files, once per issue."""
-    return quality.validate_source_files(t.source_files(spark, base))
+    """Problem rows of the collected source files, once per issue.
+
+    Also writes the clean current-tree files and the quarantined rows as two tables.
+    """
+    files = t.source_files(spark, base)
+    out = _out(spark, base, "validate_source_files")
+    quality.quarantine_source_files(files, f"{out}/clean", f"{out}/quarantine")
+    return quality.validate_source_files(files)
 
 
 def filter_source_files(spark: SparkSession, base: str) -> DataFrame:
@@ -156,8 +172,11 @@ def parse_repo_search(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_repos(spark: SparkSession, base: str) -> DataFrame:
-    """The repository table: newest descriptor per repository."""
-    return search.latest_repos(t.search_responses(spark, base))
+    """The repository table: newest descriptor per repository, upserted into a persistent table by repo."""
+    checkpoint_root(spark)
+    repos = search.latest_repos(t.search_responses(spark, base)).checkpoint(eager=True)
+    keyed.upsert_next(repos, _out(spark, base, "repos"), ["repo"])
+    return repos
 
 
 def top_repos(spark: SparkSession, base: str) -> DataFrame:
@@ -183,8 +202,16 @@ def star_growth(spark: SparkSession, base: str) -> DataFrame:
 # -- summary, dataset and history ---------------------------------------------------
 
 def repo_summary(spark: SparkSession, base: str) -> DataFrame:
-    """One summary row per repository: popularity, code lines, mean complexity, dependencies."""
-    return _repo_summary(t.source_files(spark, base), t.search_responses(spark, base))
+    """One summary row per repository: popularity, code lines, mean complexity, dependencies.
+
+    The rows are also written as CSV with a header and as JSON records.
+    """
+    checkpoint_root(spark)
+    rows = _repo_summary(t.source_files(spark, base), t.search_responses(spark, base)).checkpoint(eager=True)
+    out = _out(spark, base, "repo_summary")
+    write_csv(rows, f"{out}/summary_csv")
+    write_json(rows, f"{out}/summary_json")
+    return rows
 
 
 def snapshot_delta(spark: SparkSession, base: str) -> DataFrame:
@@ -202,20 +229,27 @@ def scope_to_path(spark: SparkSession, base: str) -> DataFrame:
     return dataset.scope_to_path(t.source_files(spark, base), t.audit_records(spark, base))
 
 
-def repo_dataset(spark: SparkSession, base: str) -> DataFrame:
-    """The analysis record per (repository, audited folder)."""
+def _dataset(spark: SparkSession, base: str) -> DataFrame:
     return dataset.repo_dataset(t.source_files(spark, base), t.search_responses(spark, base),
                                 t.advisories(spark, base), t.audit_records(spark, base))
 
 
+def repo_dataset(spark: SparkSession, base: str) -> DataFrame:
+    """The analysis record per (repository, audited folder); also written as JSON records."""
+    checkpoint_root(spark)
+    rows = _dataset(spark, base).checkpoint(eager=True)
+    dataset.write_dataset(rows, f"{_out(spark, base, 'repo_dataset')}/json")
+    return rows
+
+
 def rq1_exposure(spark: SparkSession, base: str) -> DataFrame:
     """Correlations between dependency counts and advisory exposure."""
-    return dataset.rq1_exposure(repo_dataset(spark, base))
+    return dataset.rq1_exposure(_dataset(spark, base))
 
 
 def rq2_size_complexity(spark: SparkSession, base: str) -> DataFrame:
     """Per repository: summed size and complexity figures of its dataset rows."""
-    return dataset.rq2_size_complexity(repo_dataset(spark, base))
+    return dataset.rq2_size_complexity(_dataset(spark, base))
 
 
 def riskiest_repos(spark: SparkSession, base: str) -> DataFrame:
@@ -242,8 +276,11 @@ def severity_by_repo(spark: SparkSession, base: str) -> DataFrame:
 
 
 def advisory_catalog(spark: SparkSession, base: str) -> DataFrame:
-    """One clean record per advisory."""
-    return adv.advisory_catalog(t.advisories(spark, base))
+    """One clean record per advisory, upserted into a persistent table by advisory_id."""
+    checkpoint_root(spark)
+    catalog = adv.advisory_catalog(t.advisories(spark, base)).checkpoint(eager=True)
+    keyed.upsert_next(catalog, _out(spark, base, "advisory_catalog"), ["advisory_id"])
+    return catalog
 
 
 # -- audit records ------------------------------------------------------------------
@@ -269,8 +306,11 @@ def top_vulnerable(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_audit_records(spark: SparkSession, base: str) -> DataFrame:
-    """Problems found in audit records."""
-    return audit.validate_audit_records(t.audit_records(spark, base))
+    """Problems found in audit records; also writes the clean records and the problem rows as two tables."""
+    records = t.audit_records(spark, base)
+    out = _out(spark, base, "validate_audit_records")
+    audit.quarantine_audit_records(records, f"{out}/clean", f"{out}/quarantine")
+    return audit.validate_audit_records(records)
 
 
 def cve_id_quality(spark: SparkSession, base: str) -> DataFrame:
@@ -316,8 +356,7 @@ def vulnerability_report(spark: SparkSession, base: str) -> DataFrame:
 
 def publish_report(spark: SparkSession, base: str) -> DataFrame:
     """Publish every loaded and derived result table; returns the manifest."""
-    out = f"{checkpoint_root(spark)}/published_report"
-    return report.publish_report(_parsed_results(spark, base), out)
+    return report.publish_report(_parsed_results(spark, base), _out(spark, base, "published_report"))
 
 
 def build_results_report(spark: SparkSession, base: str) -> DataFrame:
@@ -347,8 +386,9 @@ def collect_repo_metrics(spark: SparkSession, base: str) -> DataFrame:
 
     The rows are also written as CSV and JSON below the checkpoint folder.
     """
+    checkpoint_root(spark)
     rows = collection.collect_repo_metrics(t.search_responses(spark, base), t.archives(spark, base))
-    out = f"{checkpoint_root(spark)}/collect_repo_metrics"
+    out = _out(spark, base, "collect_repo_metrics")
     rows = rows.checkpoint(eager=True)
     collection.write_collection(rows, f"{out}/summary_csv", f"{out}/summary_json")
     return rows

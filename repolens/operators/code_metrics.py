@@ -201,16 +201,15 @@ def file_metrics(files: DataFrame) -> DataFrame:
 def complexity_hotspots(files: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` most complex functions of each repository, ranked 1..top.
 
-    Per-repository top-k by a window on ``repo``; the functions of one huge
-    repository are first cut to the top ``top`` within each (repo, path) group
-    so the final window sorts a bounded number of rows per repository file.
+    A row-number filter per repository: Spark plans a partial per-group limit
+    (WindowGroupLimit) before the shuffle, so each task sends at most ``top``
+    functions per repository and a huge repository never sorts all of its
+    functions in one task.
     """
     funcs = current_files(files, _complexity_input, key=["repo", "path", "collected_at", "line", "column"],
                           python_stage=lambda d: scan_functions(d, filtered=True))
     order = [F.col("ccn").desc(), F.col("path").asc(), F.col("line").asc(), F.col("column").asc()]
-    per_file = funcs.withColumn("_r", F.row_number().over(Window.partitionBy("repo", "path").orderBy(*order)))
-    per_file = per_file.where(F.col("_r") <= top)
-    ranked = per_file.withColumn("rank", F.row_number().over(Window.partitionBy("repo").orderBy(*order)))
+    ranked = funcs.withColumn("rank", F.row_number().over(Window.partitionBy("repo").orderBy(*order)))
     return ranked.where(F.col("rank") <= top).select(
         "repo", F.col("rank").cast("int").alias("rank"), "path", "line", "ccn",
     )
