@@ -51,23 +51,32 @@ def reachable_from(starts: DataFrame, graph: DataFrame) -> DataFrame:
     frontier with the edges and keeps only packages not reached before, so a
     package's distance is its shortest path from the start set.
     """
-    visited = _materialize(starts.select("repo", "package", F.lit(0).alias("dist")))
-    frontier = visited
-    edges = graph.select(F.col("src").alias("package"), "dst")
+    frontier = _materialize(starts.select("repo", "package", F.lit(0).alias("dist")))
+    rounds = [frontier]
+    edges = _materialize(graph.select(F.col("src").alias("package"), "dst"))
     for step in range(1, MAX_ROUNDS + 1):
+        visited = _union(rounds)
         nxt = (
             frontier.join(edges, "package")
             .select("repo", F.col("dst").alias("package"))
             .distinct()
-            .join(visited, ["repo", "package"], "left_anti")
+            .join(visited.select("repo", "package"), ["repo", "package"], "left_anti")
             .withColumn("dist", F.lit(step))
         )
         nxt = _materialize(nxt)
         if nxt.isEmpty():
             break
-        visited = _materialize(visited.unionByName(nxt))
+        rounds.append(nxt)
         frontier = nxt
-    return visited
+    return _union(rounds)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    """Union of the checkpointed rounds (each is small and already written)."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def dependency_closure(files: DataFrame) -> DataFrame:
@@ -94,23 +103,24 @@ def distance_to_targets(targets: DataFrame, graph: DataFrame) -> DataFrame:
 
     A reverse breadth-first search from the targets along incoming edges.
     """
-    known = _materialize(targets.select("package").distinct().withColumn("depth", F.lit(0)))
-    frontier = known
-    rev = graph.select(F.col("dst").alias("package"), F.col("src").alias("prev"))
+    frontier = _materialize(targets.select("package").distinct().withColumn("depth", F.lit(0)))
+    rounds = [frontier]
+    rev = _materialize(graph.select(F.col("dst").alias("package"), F.col("src").alias("prev")))
     for step in range(1, MAX_ROUNDS + 1):
+        known = _union(rounds)
         nxt = (
             frontier.join(rev, "package")
             .select(F.col("prev").alias("package"))
             .distinct()
-            .join(known, "package", "left_anti")
+            .join(known.select("package"), "package", "left_anti")
             .withColumn("depth", F.lit(step))
         )
         nxt = _materialize(nxt)
         if nxt.isEmpty():
             break
-        known = _materialize(known.unionByName(nxt))
+        rounds.append(nxt)
         frontier = nxt
-    return known
+    return _union(rounds)
 
 
 def transitive_exposure(files: DataFrame, advisories: DataFrame) -> DataFrame:
@@ -142,6 +152,7 @@ def pagerank(graph: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     nodes; every node also gets (1 - damping) / N. Rounds repeat until the
     sum of absolute changes is below ``tolerance``.
     """
+    graph = _materialize(graph)
     nodes = graph.select(F.col("src").alias("package")).union(graph.select(F.col("dst").alias("package"))).distinct()
     outdeg = graph.groupBy(F.col("src").alias("package")).agg(F.count(F.lit(1)).alias("outdeg"))
     nodes = _materialize(nodes.join(outdeg, "package", "left").fillna(0, ["outdeg"]))
