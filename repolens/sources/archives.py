@@ -79,8 +79,20 @@ def _expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.RecordBatch.from_pydict(out, schema=_MEMBER_ARROW)
 
 
+def distinct_archives(archives: DataFrame) -> DataFrame:
+    """One row per (repo, fetched_at): exact repeated archive rows kept once.
+
+    Only keys cross the shuffle: each row gets an id, the smallest id per key
+    is chosen by an aggregate, and a left-semi join on the id (broadcast when
+    Spark's size check allows) keeps that row where it was read.
+    """
+    rows = archives.withColumn("_row", F.monotonically_increasing_id())
+    keep = rows.groupBy("repo", "fetched_at").agg(F.min("_row").alias("_row"))
+    return rows.join(keep.select("_row"), "_row", "left_semi").drop("_row")
+
+
 def expand_members(archives: DataFrame) -> DataFrame:
-    """Every member of every archive row (copies not removed), with its index ``member``."""
+    """Every member of every given archive row, with its index ``member`` (-1 for an unreadable archive)."""
     return archives.select("repo", "fetched_at", "content").mapInArrow(_expand_batches, MEMBER_SCHEMA)
 
 
@@ -91,7 +103,7 @@ def expand_archives(archives: DataFrame) -> DataFrame:
     one), size_bytes (uncompressed), content (UTF-8, invalid bytes replaced),
     error. An archive that cannot be opened gives one row with only an error.
     """
-    members = expand_members(archives).dropDuplicates(["repo", "fetched_at", "member"])
+    members = expand_members(distinct_archives(archives))
     return members.select("repo", "fetched_at", "path", "size_bytes", "content", "error")
 
 
