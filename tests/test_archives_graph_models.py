@@ -8,7 +8,7 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
-import reference_impl as ref
+import plain_rules as ref
 from conftest import assert_same, duck
 from repolens.operators import graph, models, snapshots
 from repolens.plans import collection

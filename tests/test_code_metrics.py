@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-import reference_impl as ref
+import plain_rules as ref
 from conftest import assert_same, duck
 from repolens.functions.jsscan import find_functions
 from repolens.operators import code_metrics as cm
@@ -41,7 +41,7 @@ def test_language_mix(files, medium):
     assert_same(cm.language_mix(files).collect(), duck(medium, cm.LANGUAGE_MIX_SQL))
 
 
-def test_code_loc_matches_reference(files, current):
+def test_code_loc_matches_plain_rules(files, current):
     loc, n = defaultdict(int), defaultdict(int)
     for repo, path, size, content, err, at in current:
         loc[repo] += 0

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-import reference_impl as ref
+import plain_rules as ref
 from conftest import assert_same, duck
 from repolens.operators import advisories as adv
 from repolens.operators import dependencies as dep

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-import reference_impl as ref
+import plain_rules as ref
 from conftest import assert_same, duck
 from repolens.functions.jsscan import find_functions
 from repolens.operators import code_metrics as cm
