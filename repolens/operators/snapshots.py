@@ -25,6 +25,14 @@ def latest_snapshots(files: DataFrame) -> DataFrame:
     return files.groupBy("repo").agg(F.max("collected_at").alias("collected_at"))
 
 
+def _few_splits(files: DataFrame) -> bool:
+    """True when the input is read in fewer splits than the cluster has cores (planning only)."""
+    try:
+        return files.rdd.getNumPartitions() < files.sparkSession.sparkContext.defaultParallelism
+    except Exception:  # streaming or other inputs without a static partitioning
+        return False
+
+
 def spread_partitions(spark) -> int:
     """Partition count for spreading per-file Python work over every core."""
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -49,6 +57,10 @@ def current_files(files: DataFrame, per_file: Callable[[DataFrame], DataFrame] |
     """
     latest = latest_snapshots(files)
     rows = files.join(latest, ["repo", "collected_at"], "left_semi")
+    if python_stage is None and _few_splits(files):
+        # Fewer input splits than cores: spread the per-file work. The
+        # de-duplication below needs this partitioning, so no shuffle is added.
+        rows = rows.repartition(spread_partitions(files.sparkSession), *FILE_KEY)
     if per_file is not None:
         rows = per_file(rows)
     if python_stage is not None:
