@@ -87,3 +87,39 @@ def test_cve_id_quality(spark):
                                "repo string, cves string")
     got = sorted(tuple(r) for r in audit.cve_id_quality(df).collect())
     assert got == [("r", "cve", 2, 1), ("r", "ghsa", 1, 1), ("r", "malformed", 1, 1)]
+
+
+def _plain_id_list(x):
+    """The id-list rules restated with json and ast."""
+    import ast
+    import json
+
+    if x is None or x.strip() == "" or x.strip().lower() == "nan":
+        return []
+    t = x.strip()
+    try:
+        v = json.loads(t)
+        if isinstance(v, list):
+            out = [e if isinstance(e, str) else json.dumps(e) for e in v if e is not None]
+            return [e.strip() for e in out if e.strip()]
+    except ValueError:
+        pass
+    try:
+        v = ast.literal_eval(t)
+        if isinstance(v, list) and all(e is None or isinstance(e, str) for e in v):
+            return [e.strip() for e in v if e is not None and e.strip()]
+    except (ValueError, SyntaxError):
+        pass
+    parts = [p.strip() for p in t.strip("[] ").split(",")]
+    return [p.strip("'\"") for p in parts if p]
+
+
+def test_id_lists_of_all_records_match_plain_rules(spark, medium):
+    import os
+
+    values = set()
+    for base in (medium, os.path.join(os.path.dirname(medium), "sf0.1")):
+        values |= {r[0] for r in duck(base, "SELECT cves FROM dependencies_cve")}
+    df = spark.createDataFrame([(v,) for v in values], "c string")
+    for r in df.select("c", parse_id_list(F.col("c")).alias("l")).collect():
+        assert r.l == _plain_id_list(r.c), r.c
