@@ -5,9 +5,11 @@ names starting with "." or "_", so hidden files, ``_app.js`` or ``__tests__``
 would vanish; this Python data source walks the folders itself and keeps
 every regular file, empty ones included.
 
-Planning lists only the two repository levels; each input partition holds a
-batch of repositories and walks them on an executor, so the root must be on
-storage every executor can read.
+Planning lists the two repository levels and the first level inside each
+repository. Work units are the top-level folders of a repository (plus one
+unit for its top-level files), packed into input partitions, so one large
+repository is walked by many tasks. The root must be on storage every
+executor can read.
 """
 
 from __future__ import annotations
@@ -18,47 +20,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 CHECKOUT_SCHEMA = "repo string, path string, size_bytes bigint, content string"
-REPOS_PER_PARTITION = 16
+UNITS_PER_PARTITION = 16
 
 
-class _RepoBatch(InputPartition):
-    def __init__(self, root: str, repos: list[str]):
+class _UnitBatch(InputPartition):
+    """Work units: (repo, top-level folder) to walk, or (repo, None) for the repo's top-level files."""
+
+    def __init__(self, root: str, units: list[tuple[str, str | None]]):
         self.root = root
-        self.repos = repos
+        self.units = units
 
 
 class _CheckoutReader(DataSourceReader):
-    def __init__(self, root: str, repos_per_partition: int):
+    def __init__(self, root: str, units_per_partition: int):
         self.root = root
-        self.repos_per_partition = repos_per_partition
+        self.units_per_partition = units_per_partition
 
     def partitions(self):
-        repos = []
+        units: list[tuple[str, str | None]] = []
         for owner in sorted(os.listdir(self.root)):
             owner_dir = os.path.join(self.root, owner)
             if not os.path.isdir(owner_dir):
                 continue
             for name in sorted(os.listdir(owner_dir)):
-                if os.path.isdir(os.path.join(owner_dir, name)):
-                    repos.append(f"{owner}/{name}")
-        step = self.repos_per_partition
-        return [_RepoBatch(self.root, repos[i:i + step]) for i in range(0, len(repos), step)] or [
-            _RepoBatch(self.root, [])
+                repo_dir = os.path.join(owner_dir, name)
+                if not os.path.isdir(repo_dir):
+                    continue
+                repo = f"{owner}/{name}"
+                units.append((repo, None))
+                for entry in sorted(os.listdir(repo_dir)):
+                    full = os.path.join(repo_dir, entry)
+                    if os.path.isdir(full) and not os.path.islink(full):
+                        units.append((repo, entry))
+        step = self.units_per_partition
+        return [_UnitBatch(self.root, units[i:i + step]) for i in range(0, len(units), step)] or [
+            _UnitBatch(self.root, [])
         ]
 
-    def read(self, partition: _RepoBatch):
-        for repo in partition.repos:
+    def read(self, partition: _UnitBatch):
+        for repo, folder in partition.units:
             top = os.path.join(partition.root, repo)
-            for folder, dirs, names in os.walk(top):
-                dirs.sort()
-                for n in sorted(names):
-                    full = os.path.join(folder, n)
-                    if not os.path.isfile(full) or os.path.islink(full):
-                        continue
-                    with open(full, "rb") as fh:
-                        data = fh.read()
-                    rel = os.path.relpath(full, top).replace(os.sep, "/")
-                    yield (repo, rel, len(data), data.decode("utf-8", errors="replace"))
+            if folder is None:
+                candidates = [(top, n) for n in sorted(os.listdir(top))]
+            else:
+                candidates = []
+                for cur, dirs, names in os.walk(os.path.join(top, folder)):
+                    dirs.sort()
+                    candidates.extend((cur, n) for n in sorted(names))
+            for cur, n in candidates:
+                full = os.path.join(cur, n)
+                if not os.path.isfile(full) or os.path.islink(full):
+                    continue
+                with open(full, "rb") as fh:
+                    data = fh.read()
+                rel = os.path.relpath(full, top).replace(os.sep, "/")
+                yield (repo, rel, len(data), data.decode("utf-8", errors="replace"))
 
 
 class CheckoutTreeSource(DataSource):
@@ -73,7 +89,7 @@ class CheckoutTreeSource(DataSource):
 
     def reader(self, schema):
         root = self.options.get("path")
-        per = int(self.options.get("reposPerPartition", REPOS_PER_PARTITION))
+        per = int(self.options.get("unitsPerPartition", UNITS_PER_PARTITION))
         return _CheckoutReader(root, per)
 
 
