@@ -1,7 +1,6 @@
 """Checkout folders, hotspots, correlations and the collection job."""
 
 import io
-import os
 import zipfile
 from collections import defaultdict
 

@@ -1,8 +1,6 @@
 """Streaming jobs end equal to their batch counterparts, across batch splits and restarts."""
 
-import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from repolens.operators import advisories as adv
