@@ -17,7 +17,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from repolens.session import build_session  # noqa: E402
+from repolens.session import build_session
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 TABLES = ("source_files", "search_responses", "archives", "advisories", "dependencies_cve", "result_files")

@@ -154,7 +154,9 @@ def test_repo_dataset_scoped_counts(tabs, medium, current, edges, advisories_row
     hits = list(_matches(edges, advisories_rows))
     want = []
     for repo, s in pairs:
-        inside = lambda p: s is None or p.startswith(s + "/")
+        def inside(p, s=s):
+            return s is None or p.startswith(s + "/")
+
         d = sum(v[0] for (r, p), v in man.items() if r == repo and inside(p))
         dv = sum(v[1] for (r, p), v in man.items() if r == repo and inside(p))
         vul = {e[3] for e, a in hits if e[0] == repo and inside(e[1])}
