@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.llm.exact_dedup import quoted
-from repolens.llm.labels import FOLDS, labelled, logistic, probability
+from repolens.llm.labels import FOLDS, fold, labelled, logistic, probability
 from repolens.llm.storage import free_name
-from repolens.llm.toxicity import score_ids, score_texts
+from repolens.llm.toxicity import text_scores
 from repolens.llm.words import text_bytes
 from repolens.sources.tables import read_table
 
@@ -155,11 +155,13 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Quality
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
     """``docs`` whose whole text scores at least ``least``. All columns are kept; null and empty texts are scored as one line break."""
     name = free_name(docs, "quality")
-    return score_texts(docs, train(docs, labels), name).where(F.col(name) >= least).select(*map(quoted, docs.columns))
+    scored = docs.withColumn(name, text_scores(train(docs, labels).score))
+    return scored.where(F.col(name) >= least).select(*map(quoted, docs.columns))
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """The quality of every document, by a model of labelled ones outside the held-out fold."""
-    docs = read_table(spark, base, "documents").select("doc_id", F.col("text").cast("string").alias("text"))
+    docs = read_table(spark, base, "documents")
     model = train(docs, read_table(spark, base, "labels"))
-    return score_ids(docs, model.score).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    return docs.select("doc_id", (fold() == 0).alias("held_out"), text_scores(model.score).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.llm.byte_spans import spans
@@ -152,36 +152,25 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityM
     return model
 
 
-def score_texts(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
-    """``docs`` with the toxicity of each whole text, 0 to 1, in column ``name``. Null and empty texts have the lowest."""
-    text = docs.schema.fieldNames().index("text")
+def text_scores(score: Callable[[pa.Array], np.ndarray]) -> Column:
+    """The score of each whole text of the column ``text``, computed on Arrow batches."""
+    @F.arrow_udf("double")
+    def scored(text: pa.Array) -> pa.Array:
+        return pa.array(score(text))
 
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.score(batch.column(text)))],
-                                             [*batch.schema.names, name])
-
-    return docs.mapInArrow(run, docs.schema.add(name, "double"))
+    return scored(F.col("text").cast("string"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those whose text scores 0.5 or more. All columns are kept; null texts stay."""
     name = free_name(docs, "toxicity")
-    return score_texts(docs, train(docs, labels), name).where(F.col(name) < 0.5).select(*map(quoted, docs.columns))
+    scored = docs.withColumn(name, text_scores(train(docs, labels).score))
+    return scored.where(F.col(name) < 0.5).select(*map(quoted, docs.columns))
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """The toxicity of every document, by a model of the labelled ones outside the held-out fold."""
-    docs = read_table(spark, base, "documents").select("doc_id", F.col("text").cast("string").alias("text"))
+    docs = read_table(spark, base, "documents")
     model = train(docs, read_table(spark, base, "labels"))
-    return score_ids(docs, model.score).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
-
-
-def score_ids(docs: DataFrame, score: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """(doc_id, held_out, score) of documents (doc_id, text)."""
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score(batch.column(1)))], ["doc_id", "score"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, score double").select("doc_id", (fold() == 0).alias("held_out"), "score")
+    return docs.select("doc_id", (fold() == 0).alias("held_out"), text_scores(model.score).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
