@@ -27,45 +27,62 @@ from repolens.llm.storage import Scratch, addressed, free_name
 from repolens.llm.words import mix, shingle_sets
 from repolens.sources.tables import read_table
 
-BUCKET_BITS = 17  # n-grams are counted in so many buckets to order them by rarity
+BUCKET_BITS = 20  # n-grams are counted in 2 ** BUCKET_BITS buckets to order them by rarity
+SLICES = 256  # parts in which the tasks' counts are added up
 ACTIVE_BUCKETS = 1 << 20  # bound of the broadcast that picks the sets to compare
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def _sets(size: int) -> Callable[[Batches], Batches]:
-    """doc_id, text, file, row -> doc_id, file, row, n, set_id and, once in a task for each set, its shingles."""
+    """doc_id, text, file, row -> doc_id, file, row, n, set_id and, once in a task for each set, its shingles.
+
+    ``set_id`` is a 64-bit digest of the set, as each shingle is.
+    """
     def run(batches: Batches) -> Batches:
-        seen: set[bytes] = set()
+        seen: set[int] = set()
         for batch in batches:
             n, ids, sets = [], [], []
             for shingles in shingle_sets(batch.column("text"), size):
                 n.append(len(shingles))
                 key = None
                 if len(shingles):
-                    other = mix(shingles ^ np.uint64(0x5851F42D4C957F2D))
-                    key = shingles.sum(dtype=np.uint64).tobytes() + other.sum(dtype=np.uint64).tobytes()
+                    key = int(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64))
                 ids.append(key)
                 sets.append(None if key is None or key in seen else shingles.tobytes())
                 seen.add(key)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("file"), batch.column("row"), pa.array(n, pa.int32()),
-                 pa.array(ids, pa.binary()), pa.array(sets, pa.binary())],
+                 pa.array(ids, pa.int64()), pa.array(sets, pa.binary())],
                 ["doc_id", "file", "row", "n", "set_id", "shingles"])
     return run
 
 
+def _stored(column: pa.Array, kind: str = "<u8") -> np.ndarray:
+    """The values of all rows of a binary column without nulls, after one another."""
+    bounds = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]].view(kind)
+
+
 def _bucket_counts(batches: Batches) -> Batches:
+    """shingles -> how many fall into each bucket, as a row for each slice of the buckets."""
     counts = np.zeros(1 << BUCKET_BITS, np.int64)
     for batch in batches:
-        for value in batch.column("shingles"):
-            buckets = np.frombuffer(value.as_buffer(), np.uint64) & np.uint64((1 << BUCKET_BITS) - 1)
-            if len(buckets) > 1 << 14:
-                counts += np.bincount(buckets.astype(np.int64), minlength=len(counts))
-            else:
-                np.add.at(counts, buckets.astype(np.int64), 1)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "count"])
+        buckets = _stored(batch.column("shingles")) & np.uint64((1 << BUCKET_BITS) - 1)
+        counts += np.bincount(buckets.astype(np.int64), minlength=len(counts))
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(range(SLICES), pa.int32()), pa.array([part.tobytes() for part in np.split(counts, SLICES)])],
+        ["slice", "counts"])
+
+
+def _add_slices(batches: Batches) -> Batches:
+    """Adds up the counts of all rows of a slice."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, counts in zip(batch.column("slice").to_pylist(), batch.column("counts"), strict=True):
+            sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(sums, pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["slice", "counts"])
 
 
 def _prefixes(ranks: np.ndarray, percent: int) -> Callable[[Batches], Batches]:
@@ -130,17 +147,17 @@ def link_texts(docs: DataFrame, size: int, percent: int, scratch: Scratch) -> Da
     sets = scratch.keep(
         addressed(docs.select("doc_id", F.col("text").cast("string").alias("text")), scratch, "file", "row")
         .mapInArrow(_sets(size), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, file long, row long, "
-                                 "n int, set_id binary, shingles binary"), "sets")
+                                 "n int, set_id long, shingles binary"), "sets")
     stored = sets.where(F.col("shingles").isNotNull())
-    counted = (stored.select("shingles").mapInArrow(_bucket_counts, "bucket long, count long")
-               .groupBy("bucket").agg(F.sum("count").alias("count")).toPandas())  # 2 ** BUCKET_BITS rows at most
-    counts = np.zeros(1 << BUCKET_BITS, np.int64)
-    counts[counted["bucket"].to_numpy(np.int64)] = counted["count"].to_numpy(np.int64)
+    counted = (stored.select("shingles").mapInArrow(_bucket_counts, "slice int, counts binary")
+               .repartition("slice").mapInArrow(_add_slices, "slice int, counts binary")
+               .orderBy("slice").toPandas())  # 8 MB, however many rows there are
+    counts = np.frombuffer(b"".join(counted["counts"]) or bytes(8 << BUCKET_BITS), np.int64)
     ranks = np.empty(len(counts), np.uint64)
     ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint64)
 
     shown = stored.select("set_id", "n", "shingles").mapInArrow(
-        _prefixes(ranks, percent), "token long, set_id binary, n int, at int")
+        _prefixes(ranks, percent), "token long, set_id long, n int, at int")
     hub = F.min(F.struct("at", (-F.col("n")).alias("less"), "set_id", "n")).alias("hub")
     shared = (shown.groupBy("token").agg(hub, F.min("set_id").alias("first"), F.max("set_id").alias("last"))
               .where("first != last").select("token", "hub"))
@@ -156,7 +173,7 @@ def link_texts(docs: DataFrame, size: int, percent: int, scratch: Scratch) -> Da
                   .dropDuplicates(["set_id"]))
         both = (pairs.join(chosen.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
                 .join(chosen.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b"))
-        return scratch.keep(both.mapInArrow(_similar(percent), "a binary, b binary"), name)
+        return scratch.keep(both.mapInArrow(_similar(percent), "a long, b long"), name)
 
     near_hub = verified(posts.where(F.col("p.set_id") != F.col("hub.set_id")).where(_may_link("p", "hub", percent))
                         .select(F.col("p.set_id").alias("a"), F.col("hub.set_id").alias("b")), "hub-links")
