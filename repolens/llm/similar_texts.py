@@ -7,7 +7,7 @@ any similar class must share a member of. Classes that show a common n-gram are
 candidates if their lengths and the places of that n-gram allow enough overlap.
 
 Large groups of near copies would give pairs by the square of their size. So
-each n-gram first pairs its classes with one hub only. Links found that way are
+each n-gram has one hub, and each class is first compared with one of its hubs. Links found that way are
 joined to components, and in a second pass only pairs between different
 components are compared. No link between two components is missed.
 """
@@ -175,8 +175,10 @@ def link_texts(docs: DataFrame, size: int, percent: int, scratch: Scratch) -> Da
                 .join(chosen.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b"))
         return scratch.keep(both.mapInArrow(_similar(percent), "a long, b long"), name)
 
+    # each set is first compared with one hub only, the one it shows most n-grams of
     near_hub = verified(posts.where(F.col("p.set_id") != F.col("hub.set_id")).where(_may_link("p", "hub", percent))
-                        .select(F.col("p.set_id").alias("a"), F.col("hub.set_id").alias("b")), "hub-links")
+                        .groupBy(F.col("p.set_id").alias("a"), F.col("hub.set_id").alias("b")).agg(F.count("*").alias("common"))
+                        .groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b")), "hub-links")
     groups = scratch.keep(connected_components(near_hub, scratch, "first"), "groups")
 
     def group_of(column: str) -> DataFrame:
