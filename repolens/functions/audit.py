@@ -16,8 +16,9 @@ NUMBER_PATTERN = r"^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?$"
 # A plain integer: optional sign and digits.
 INTEGER_PATTERN = r"^[+-]?\d+$"
 # A bracketed list made only of quoted strings and None, as Python prints it.
-_ITEM = r"""(?:'[^']*'|"[^"]*"|None)"""
-_QUOTED_LIST = rf"""^\[\s*(?:{_ITEM}\s*(?:,\s*{_ITEM}\s*)*,?\s*)?\]$"""
+# Possessive quantifiers keep Java's regex engine from recursing for each item.
+_ITEM = r"""(?:'[^']*+'|"[^"]*+"|None)"""
+_QUOTED_LIST = rf"""^\[\s*+(?:{_ITEM}\s*+(?:,\s*+{_ITEM}\s*+)*+,?\s*+)?\]$"""
 _QUOTED_ITEM = r"""'[^']*'|"[^"]*\""""
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 

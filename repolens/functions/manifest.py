@@ -2,9 +2,8 @@
 
 A manifest is valid only when its whole content is one JSON object: no byte
 order mark, no single quotes, no trailing commas, no NaN. Spark's JSON reader
-is configured strictly and the text must start with "{" and end with "}".
-Text after a complete object is accepted when it also ends with "}", which is
-a known gap (for example two objects back to back).
+is configured strictly, the text must start with "{" and end with "}", and put
+in brackets it must be a list of one value, so nothing may follow the object.
 """
 
 from __future__ import annotations
@@ -28,8 +27,20 @@ SECTIONS = ("dependencies", "devDependencies")
 
 
 def parse_manifest(content: Column) -> Column:
-    """Struct of the top-level name (variant) and the raw JSON of both sections."""
-    return F.from_json(content, MANIFEST_SCHEMA, STRICT_JSON)
+    """Struct of the top-level name (variant) and the raw JSON of both sections.
+
+    A section is null unless its value is an object or a list, so text that looks like one does not count.
+    """
+    parsed = F.from_json(content, MANIFEST_SCHEMA, STRICT_JSON)
+    kinds = F.from_json(content, "dependencies variant, devDependencies variant", {"mode": "PERMISSIVE"})
+
+    def section(name: str) -> Column:
+        kind = F.schema_of_variant(kinds.getField(name))
+        return F.when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), parsed.getField(name)).alias(name)
+
+    return F.when(parsed.isNotNull(), F.struct(
+        parsed.getField("name").alias("name"), *map(section, SECTIONS),
+        parsed.getField("_corrupt_record").alias("_corrupt_record")))
 
 
 def manifest_valid(content: Column, parsed: Column) -> Column:
@@ -38,7 +49,8 @@ def manifest_valid(content: Column, parsed: Column) -> Column:
         content.isNotNull()
         & content.rlike(_OBJECT_TEXT)
         & parsed.isNotNull()
-        & parsed.getField("_corrupt_record").isNull(),
+        & parsed.getField("_corrupt_record").isNull()
+        & (F.json_array_length(F.concat(F.lit("["), content, F.lit("]"))) == 1),
         F.lit(False),
     )
 

@@ -19,16 +19,16 @@ COMPLEXITY_SUFFIXES = (".js", ".jsx", ".ts", ".tsx")
 # One left-to-right pass over comments and string/template literals.
 # Possessive quantifiers keep Java's regex engine from recursing per
 # character, which would overflow the stack on long literals. A span that
-# crosses lines captures its first line break (groups 1 and 2), and the
+# crosses lines captures its first line break (groups 1 to 4), and the
 # replacement keeps that break so code on either side stays on its own line.
 _MASK = (
     r"//[^\r\n]*+"
     r"|/\*(?:[^*\r\n]++|\*(?!/))*+(?:(\r\n|\r|\n)(?:[^*]++|\*(?!/))*+)?(?:\*/|\z)"
-    r'|"(?:[^"\\\r\n]++|\\[^\r\n])*+"'
-    r"|'(?:[^'\\\r\n]++|\\[^\r\n])*+'"
+    r'|"(?:[^"\\\r\n]++|\\[^\r\n])*+(?:\\(\r\n|\r|\n)(?:[^"\\\r\n]++|\\(?:\r\n|[\s\S]))*+)?"'
+    r"|'(?:[^'\\\r\n]++|\\[^\r\n])*+(?:\\(\r\n|\r|\n)(?:[^'\\\r\n]++|\\(?:\r\n|[\s\S]))*+)?'"
     r"|`(?:[^`\\\r\n]++|\\[^\r\n])*+(?:(\r\n|\r|\n)(?:[^`\\]++|\\[\s\S])*+)?(?:`|\z)"
 )
-_MASK_REPLACEMENT = " $1$2"
+_MASK_REPLACEMENT = " $1$2$3$4"
 # A code line: one character other than white space and ( ) , : ; [ ] { },
 # then the rest of its line, so each line matches at most once.
 _CODE_LINE = r"(?U)[^\s(),:;\[\]{}][^\r\n]*+"

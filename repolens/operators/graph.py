@@ -13,6 +13,8 @@ last round instead of from the input.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,6 @@ from repolens.session import checkpoint_root
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
-MAX_ROUNDS = 1000
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def reachable_from(starts: DataFrame, graph: DataFrame) -> DataFrame:
     frontier = _materialize(starts.select("repo", "package", F.lit(0).alias("dist")))
     rounds = [frontier]
     edges = _materialize(graph.select(F.col("src").alias("package"), "dst"))
-    for step in range(1, MAX_ROUNDS + 1):
+    for step in count(1):
         visited = _union(rounds)
         nxt = (
             frontier.join(edges, "package")
@@ -106,7 +107,7 @@ def distance_to_targets(targets: DataFrame, graph: DataFrame) -> DataFrame:
     frontier = _materialize(targets.select("package").distinct().withColumn("depth", F.lit(0)))
     rounds = [frontier]
     rev = _materialize(graph.select(F.col("dst").alias("package"), F.col("src").alias("prev")))
-    for step in range(1, MAX_ROUNDS + 1):
+    for step in count(1):
         known = _union(rounds)
         nxt = (
             frontier.join(rev, "package")
@@ -162,7 +163,7 @@ def pagerank(graph: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     edges = _materialize(graph.join(outdeg.withColumnRenamed("package", "src"), "src"))
     ranks = _materialize(nodes.select("package", "outdeg", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(MAX_ROUNDS):
+    for _ in count():
         contrib = (
             edges.join(ranks.select(F.col("package").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("package"))

@@ -4,10 +4,10 @@ A snapshot is every row of one (repo, collected_at). The current tree of a
 repository is its latest snapshot, with exact repeated rows counted once.
 
 Plan shape: the per-repository maximum is a partial+final aggregate over two
-columns (one row per repository). The left-semi join against it is broadcast
+columns (one row per repository). The join against it is broadcast
 when Spark's size check allows and is otherwise a sort-merge join whose hot
-repository partitions AQE splits. Work on the file text happens after that
-filter but before the de-duplicating shuffle, so only small rows cross it.
+repository partitions AQE splits. Work on the file text happens before that
+join, where the file is read, so only small rows cross a shuffle.
 """
 
 from __future__ import annotations
@@ -25,14 +25,6 @@ def latest_snapshots(files: DataFrame) -> DataFrame:
     return files.groupBy("repo").agg(F.max("collected_at").alias("collected_at"))
 
 
-def _few_splits(files: DataFrame) -> bool:
-    """True when the input is read in fewer splits than the cluster has cores (planning only)."""
-    try:
-        return files.rdd.getNumPartitions() < files.sparkSession.sparkContext.defaultParallelism
-    except Exception:  # streaming or other inputs without a static partitioning
-        return False
-
-
 def spread_partitions(spark) -> int:
     """Partition count for spreading per-file Python work over every core."""
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -44,28 +36,17 @@ def current_files(files: DataFrame, per_file: Callable[[DataFrame], DataFrame] |
                   python_stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Rows of every repository's latest snapshot, repeats removed.
 
-    ``per_file`` maps the filtered rows to narrower ones (for example file
-    metrics) before the de-duplication shuffle; its output must keep the
-    ``key`` columns, by default repo, path and collected_at.
-
-    ``python_stage`` (for example the complexity scanner) runs after the
-    rows are hash-partitioned on (repo, path, collected_at) with an explicit
-    partition count that adaptive execution keeps: the Python work is spread
-    evenly (one repository's many files land in many tasks), and the
-    de-duplication that follows needs exactly this partitioning, so it adds
-    no further shuffle.
+    ``per_file`` (column expressions) and ``python_stage`` (for example the
+    complexity scanner) map each row to a narrower one where the file is read; their
+    output must keep the ``key`` columns, by default repo, path and collected_at. Only
+    then are older snapshots and repeats dropped, so the text of the files never crosses a
+    shuffle. Measuring the older snapshots too costs less than moving all text.
     """
-    latest = latest_snapshots(files)
-    rows = files.join(latest, ["repo", "collected_at"], "left_semi")
-    if python_stage is None and _few_splits(files):
-        # Fewer input splits than cores: spread the per-file work. The
-        # de-duplication below needs this partitioning, so no shuffle is added.
-        rows = rows.repartition(spread_partitions(files.sparkSession), *FILE_KEY)
-    if per_file is not None:
-        rows = per_file(rows)
-    if python_stage is not None:
-        rows = python_stage(rows.repartition(spread_partitions(files.sparkSession), *FILE_KEY))
-    return rows.dropDuplicates(key or FILE_KEY)
+    rows = files
+    for stage in (per_file, python_stage):
+        rows = stage(rows) if stage is not None else rows
+    # An inner join: Spark would move a semi-join below the measuring.
+    return rows.join(latest_snapshots(files), ["repo", "collected_at"]).dropDuplicates(key or FILE_KEY)
 
 
 def snapshot_files(files: DataFrame) -> DataFrame:

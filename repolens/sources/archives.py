@@ -13,6 +13,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,8 @@ def _members(repo, fetched_at, data) -> Iterator[tuple]:
     except Exception as exc:  # an archive that cannot be opened gives one error row
         yield (-1, None, None, None, f"unreadable archive: {type(exc).__name__}: {exc}")
         return
+    if all(info.is_dir() for info in infos):
+        yield (-2, None, None, None, None)
     cut = _strip_prefix([i.filename for i in infos])
     for k, info in enumerate(infos):
         if info.is_dir():
@@ -82,17 +85,24 @@ def _expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def distinct_archives(archives: DataFrame) -> DataFrame:
     """One row per (repo, fetched_at): exact repeated archive rows kept once.
 
-    Only keys cross the shuffle: each row gets an id, the smallest id per key
-    is chosen by an aggregate, and a left-semi join on the id (broadcast when
-    Spark's size check allows) keeps that row where it was read.
+    Rows read straight from files are told apart by their place there, which is the
+    same in every evaluation, so only keys need a shuffle. Other rows, such as the
+    few picked by a join, are compared by key with their content.
     """
-    rows = archives.withColumn("_row", F.monotonically_increasing_id())
-    keep = rows.groupBy("repo", "fetched_at").agg(F.min("_row").alias("_row"))
-    return rows.join(keep.select("_row"), "_row", "left_semi").drop("_row")
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        rows = archives.select("*", place.alias("_place"))
+    except AnalysisException:
+        return archives.dropDuplicates(["repo", "fetched_at"])
+    keep = rows.groupBy("repo", "fetched_at").agg(F.min("_place").alias("_place"))
+    return rows.join(keep.select("_place"), "_place", "left_semi").drop("_place")
 
 
 def expand_members(archives: DataFrame) -> DataFrame:
-    """Every member of every given archive row, with its index ``member`` (-1 for an unreadable archive)."""
+    """Every member of every given archive row, with its index ``member``.
+
+    An unreadable archive gives one row with -1, one without files a row with -2.
+    """
     return archives.select("repo", "fetched_at", "content").mapInArrow(_expand_batches, MEMBER_SCHEMA)
 
 
@@ -103,7 +113,7 @@ def expand_archives(archives: DataFrame) -> DataFrame:
     one), size_bytes (uncompressed), content (UTF-8, invalid bytes replaced),
     error. An archive that cannot be opened gives one row with only an error.
     """
-    members = expand_members(distinct_archives(archives))
+    members = expand_members(distinct_archives(archives)).where("member >= -1")
     return members.select("repo", "fetched_at", "path", "size_bytes", "content", "error")
 
 
