@@ -41,9 +41,14 @@ def shuffled_place(spark: SparkSession, number: Column, rows: int, seed: int) ->
     side = max(1, math.isqrt(max(rows - 1, 0)) + 1)
     place = permuted(number, side, seed)
     outside = spark.range(rows, side * side).select(F.col("id").alias("place"))
-    while outside.limit(1).count():
-        place = F.when(place >= rows, permuted(place, side, seed)).otherwise(place)
+    left = outside.count()
+    while left:
         outside = outside.select(permuted(F.col("place"), side, seed).alias("place")).where(F.col("place") >= rows)
+        still = outside.count()
+        if still == left:  # what is left goes round outside the table, where no row comes from
+            break
+        place = F.when(place >= rows, permuted(place, side, seed)).otherwise(place)
+        left = still
     return place
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from repolens.llm.components import connected_components
 from repolens.llm.exact_dedup import quoted
-from repolens.llm.storage import Scratch, addressed, free_name
+from repolens.llm.storage import Scratch, addressed, as_stored, free_name
 from repolens.llm.words import mix, shingle_sets
 from repolens.sources.tables import read_table
 
@@ -211,6 +211,7 @@ def keep_one_of_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> Da
     Texts without words stay. All columns are kept.
     """
     scratch = Scratch(docs.sparkSession, "similar-texts")
+    docs = as_stored(docs, scratch)
     file, row = free_name(docs, "row_file"), free_name(docs, "row_index")
     linked = link_texts(docs, size, percent, scratch)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "file", "row")

@@ -50,20 +50,27 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def _with_place(df: DataFrame, file: str, row: str) -> DataFrame:
+    return df.select("*", F.xxhash64("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(row))
+
+
+def as_stored(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """``docs`` if its rows come straight from Parquet files; else the same rows, written and read again."""
+    try:
+        _with_place(docs, free_name(docs, "file"), free_name(docs, "row"))
+        return docs
+    except AnalysisException:
+        return scratch.keep(docs, "input")
+
+
 def addressed(docs: DataFrame, scratch: Scratch, file: str, row: str) -> DataFrame:
     """``docs`` with the columns ``file`` and ``row`` that together name each stored row.
 
     The address is the Parquet file (as a hash) and the row's place in it, so it
-    is the same however often the table is read. Rows that do not come straight
-    from files are written first.
+    is the same however often the table is read. To use addresses of one table twice,
+    pass what ``as_stored`` returned for it.
     """
-    def add(df: DataFrame) -> DataFrame:
-        return df.select("*", F.xxhash64("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(row))
-
-    try:
-        return add(docs)
-    except AnalysisException:
-        return add(scratch.keep(docs, "input"))
+    return _with_place(as_stored(docs, scratch), file, row)
 
 
 def text_or_empty(column: str = "text") -> Column:
