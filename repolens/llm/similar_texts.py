@@ -5,6 +5,8 @@ least the threshold. Equal sets are one class, so copies cost nothing further.
 Each class sorts its n-grams from rare to common and shows only the prefix that
 any similar class must share a member of. Classes that show a common n-gram are
 candidates if their lengths and the places of that n-gram allow enough overlap.
+A sketch of each set then bounds how many n-grams two candidates differ in, so that
+hardly any but similar sets are compared in full.
 
 Large groups of near copies would give pairs by the square of their size. So
 each n-gram has one hub, and each class is first compared with one of its hubs. Links found that way are
@@ -35,29 +37,42 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def _sets(size: int) -> Callable[[Batches], Batches]:
-    """doc_id, text, file, row -> doc_id, file, row, n, set_id and, once in a task for each set, its shingles.
+    """doc_id, text, file, row -> doc_id, file, row, n, set_id and, once in a task for each set, its sketch and shingles.
 
     ``set_id`` is a 64-bit digest of the set, as each shingle is.
     """
     def run(batches: Batches) -> Batches:
         seen: set[int] = set()
         for batch in batches:
-            n, ids, sets = [], [], []
+            n, ids, sketches, sets = [], [], [], []
             for shingles in shingle_sets(batch.column("text"), size):
                 n.append(len(shingles))
                 key = None
                 if len(shingles):
                     key = int(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64))
                 ids.append(key)
-                sets.append(None if key is None or key in seen else shingles.tobytes())
+                new = key is not None and key not in seen
+                sketches.append(_sketch(shingles) if new else None)
+                sets.append(shingles.tobytes() if new else None)
                 seen.add(key)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("file"), batch.column("row"), pa.array(n, pa.int32()),
-                 pa.array(ids, pa.int64()), pa.array(sets, pa.binary())],
-                ["doc_id", "file", "row", "n", "set_id", "shingles"])
+                 pa.array(ids, pa.int64()), pa.array(sketches, pa.binary()), pa.array(sets, pa.binary())],
+                ["doc_id", "file", "row", "n", "set_id", "sketch", "shingles"])
     return run
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """A bit for each part of the hash space: whether an odd number of shingles fall there.
+
+    A shingle that only one of two sets has changes one bit, so the sets differ in at least as many
+    shingles as their sketches differ in bits. There are at least as many bits as shingles.
+    """
+    bits = 1 << max(6, (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
 def _stored(column: pa.Array, kind: str = "<u8") -> np.ndarray:
     """The values of all rows of a binary column without nulls, after one another."""
     bounds = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
@@ -109,21 +124,30 @@ def _prefixes(ranks: np.ndarray, percent: int) -> Callable[[Batches], Batches]:
     return run
 
 
-def _similar(percent: int) -> Callable[[Batches], Batches]:
-    """Pairs whose sets have the similarity; a middle value first bounds the overlap (suffix filter)."""
-    def alike(x: np.ndarray, y: np.ndarray) -> bool:
-        need = -(-percent * (len(x) + len(y)) // (100 + percent))
-        half = len(y) // 2
-        cut = int(np.searchsorted(x, y[half]))
-        if min(cut, half) + min(len(x) - cut, len(y) - half) < need:
-            return False
-        return len(np.intersect1d(x, y, assume_unique=True)) >= need
+def _least_overlap(n1: int, n2: int, percent: int) -> int:
+    """How many shingles two similar sets of these sizes share at least."""
+    return -(-percent * (n1 + n2) // (100 + percent))
+
+
+def _sketches_allow(x: memoryview, y: memoryview, n1: int, n2: int, percent: int) -> bool:
+    """Suffix filter: whether two sets with these sketches can be similar."""
+    p, q = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    q = np.bitwise_xor.reduce(q.reshape(-1, len(p)))  # the larger sketch with as few parts as the smaller
+    return int(np.bitwise_count(p ^ q).sum()) <= n1 + n2 - 2 * _least_overlap(n1, n2, percent)
+
+
+def _sets_similar(x: memoryview, y: memoryview, n1: int, n2: int, percent: int) -> bool:
+    shared = np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True)
+    return len(shared) >= _least_overlap(n1, n2, percent)
 
+
+def _pairs_where(test: Callable[..., bool], percent: int) -> Callable[[Batches], Batches]:
+    """a, b, x, y, n1, n2 -> the pairs a, b that pass ``test``."""
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            x, y = batch.column("x"), batch.column("y")
-            keep = [alike(np.frombuffer(p.as_buffer(), np.uint64), np.frombuffer(q.as_buffer(), np.uint64))
-                    for p, q in zip(x, y, strict=True)]
+            n1, n2 = batch.column("n1").to_pylist(), batch.column("n2").to_pylist()
+            keep = [test(p.as_buffer(), q.as_buffer(), m, n, percent)
+                    for p, q, m, n in zip(batch.column("x"), batch.column("y"), n1, n2, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
@@ -147,7 +171,7 @@ def link_texts(docs: DataFrame, size: int, percent: int, scratch: Scratch) -> Da
     sets = scratch.keep(
         addressed(docs.select("doc_id", F.col("text").cast("string").alias("text")), scratch, "file", "row")
         .mapInArrow(_sets(size), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, file long, row long, "
-                                 "n int, set_id long, shingles binary"), "sets")
+                                 "n int, set_id long, sketch binary, shingles binary"), "sets")
     stored = sets.where(F.col("shingles").isNotNull())
     counted = (stored.select("shingles").mapInArrow(_bucket_counts, "slice int, counts binary")
                .repartition("slice").mapInArrow(_add_slices, "slice int, counts binary")
@@ -164,16 +188,20 @@ def link_texts(docs: DataFrame, size: int, percent: int, scratch: Scratch) -> Da
     posts = scratch.keep(shown.join(shared, "token").select("token", F.struct("set_id", "n", "at").alias("p"), "hub"),
                          "posts")
 
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = scratch.keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-                             f"{name}-pairs")
+    def passing(pairs: DataFrame, column: str, test: Callable[..., bool], name: str) -> DataFrame:
         bucket = F.pmod(F.xxhash64("set_id"), F.lit(ACTIVE_BUCKETS))
         active = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).select(bucket.alias("bucket")).distinct()
-        chosen = (stored.select("set_id", "shingles").join(F.broadcast(active), bucket == F.col("bucket"), "left_semi")
+        chosen = (stored.select("set_id", "n", column).join(F.broadcast(active), bucket == F.col("bucket"), "left_semi")
                   .dropDuplicates(["set_id"]))
-        both = (pairs.join(chosen.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-                .join(chosen.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b"))
-        return scratch.keep(both.mapInArrow(_similar(percent), "a long, b long"), name)
+        both = (pairs.join(chosen.select(F.col("set_id").alias("a"), F.col("n").alias("n1"), F.col(column).alias("x")), "a")
+                .join(chosen.select(F.col("set_id").alias("b"), F.col("n").alias("n2"), F.col(column).alias("y")), "b"))
+        return scratch.keep(both.mapInArrow(_pairs_where(test, percent), "a long, b long"), name)
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = scratch.keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+                             f"{name}-pairs")
+        likely = passing(pairs, "sketch", _sketches_allow, f"{name}-likely")
+        return passing(likely, "shingles", _sets_similar, name)
 
     # each set is first compared with one hub only, the one it shows most n-grams of
     near_hub = verified(posts.where(F.col("p.set_id") != F.col("hub.set_id")).where(_may_link("p", "hub", percent))
