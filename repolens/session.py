@@ -14,10 +14,13 @@ from pyspark.sql import SparkSession
 #  - duplicate JSON keys in result files: the last value counts.
 #  - AQE with skew-join splitting: one monorepo can hold a large share of all
 #    files, so skewed join partitions are split at run time.
+#  - Arrow batches bounded in bytes: files and texts differ in length by orders of
+#    magnitude, so a bound on rows alone does not bound a Python worker's memory.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
