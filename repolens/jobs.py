@@ -16,7 +16,7 @@ from repolens.operators import dependencies as dep
 from repolens.operators import graph, models, quality, similarity
 from repolens.operators import search
 from repolens.operators import snapshots
-from repolens.plans import collection, dataset, history, report
+from repolens.plans import collection, dataset, history, manifest_history, report
 from repolens.plans.summary import repo_summary as _repo_summary
 from repolens.session import checkpoint_root
 from repolens.sources import archives as archive_source
@@ -172,11 +172,9 @@ def parse_repo_search(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_repos(spark: SparkSession, base: str) -> DataFrame:
-    """The repository table: newest descriptor per repository, upserted into a persistent table by repo."""
-    checkpoint_root(spark)
-    repos = search.latest_repos(t.search_responses(spark, base)).checkpoint(eager=True)
-    keyed.upsert_next(repos, _out(spark, base, "repos"), ["repo"])
-    return repos
+    """The repository table: newest descriptor per repository, merged into a persistent table by repo."""
+    hits = search.parse_repo_search(t.search_responses(spark, base))
+    return keyed.merge_batch(search.repo_partials(hits), search.merge_repos, "all", _out(spark, base, "repos"))
 
 
 def top_repos(spark: SparkSession, base: str) -> DataFrame:
@@ -276,11 +274,28 @@ def severity_by_repo(spark: SparkSession, base: str) -> DataFrame:
 
 
 def advisory_catalog(spark: SparkSession, base: str) -> DataFrame:
-    """One clean record per advisory, upserted into a persistent table by advisory_id."""
-    checkpoint_root(spark)
-    catalog = adv.advisory_catalog(t.advisories(spark, base)).checkpoint(eager=True)
-    keyed.upsert_next(catalog, _out(spark, base, "advisory_catalog"), ["advisory_id"])
-    return catalog
+    """One clean record per advisory, merged into a persistent table by advisory_id."""
+    return keyed.merge_batch(adv.catalog_partials(t.advisories(spark, base)),
+                             lambda parts: adv.finish_catalog(adv.merge_catalog(parts)),
+                             "all", _out(spark, base, "advisory_catalog"))
+
+
+# -- manifest snapshots -------------------------------------------------------------
+
+def dependency_license_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Licences that each repository's latest manifests declare, copyleft ones flagged."""
+    return manifest_history.dependency_license_mix(t.manifest_snapshots(spark, base))
+
+
+def exposure_history(spark: SparkSession, base: str) -> DataFrame:
+    """Packages, known advisories and stars of each repository at each manifest snapshot."""
+    return manifest_history.exposure_history(
+        t.manifest_snapshots(spark, base), t.advisories(spark, base), t.search_responses(spark, base))
+
+
+def advisory_fix_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Days from each advisory's publication until an affected repository no longer declares the version."""
+    return manifest_history.advisory_fix_lag(t.manifest_snapshots(spark, base), t.advisories(spark, base))
 
 
 # -- audit records ------------------------------------------------------------------
@@ -412,6 +427,11 @@ def transitive_exposure(spark: SparkSession, base: str) -> DataFrame:
     return graph.transitive_exposure(t.source_files(spark, base), t.advisories(spark, base))
 
 
+def compromise_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Per package, the repositories that a hijacked release would reach."""
+    return graph.compromise_impact(t.source_files(spark, base))
+
+
 def package_rank(spark: SparkSession, base: str) -> DataFrame:
     """PageRank of packages in the dependency graph."""
     return graph.package_rank(t.source_files(spark, base))

@@ -99,6 +99,18 @@ def dependency_closure(files: DataFrame) -> DataFrame:
     )
 
 
+def compromise_impact(files: DataFrame) -> DataFrame:
+    """Per package that a repository reaches: repositories that declare it, that reach it, and their share of all."""
+    from repolens.operators.snapshots import latest_snapshots
+
+    reached = reachable_from(runtime_start_sets(files), package_graph(files))
+    repos = latest_snapshots(files).count()
+    return reached.groupBy("package").agg(
+        F.count(F.when(F.col("dist") == 0, 1)).alias("direct_repos"),
+        F.count(F.lit(1)).alias("reached_repos"),
+    ).withColumn("share", F.col("reached_repos") / F.lit(repos))
+
+
 def distance_to_targets(targets: DataFrame, graph: DataFrame) -> DataFrame:
     """(package, depth): fewest edges from each package to any target package (targets at 0).
 

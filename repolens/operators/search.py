@@ -57,6 +57,28 @@ def merge_hits(hits: DataFrame) -> DataFrame:
                          "sightings", "first_seen")
 
 
+def repo_partials(hits: DataFrame) -> DataFrame:
+    """The hits of one batch reduced to a row per repository that ``merge_repos`` can combine with other batches."""
+    desc = F.struct(*[F.col(c) for c in HIT_COLUMNS if c != "repo"])
+    return hits.where(F.col("repo").isNotNull()).groupBy("repo").agg(
+        F.max_by(desc, _newest_key()).alias("descriptor"),
+        F.max(_newest_key()).alias("newest"),
+        F.count(F.lit(1)).alias("sightings"),
+        F.min("fetched_at").alias("first_seen"),
+    )
+
+
+def merge_repos(partials: DataFrame) -> DataFrame:
+    """The repository table from the partial rows of any batches, in any order."""
+    merged = partials.groupBy("repo").agg(
+        F.max_by("descriptor", "newest").alias("_d"),
+        F.sum("sightings").alias("sightings"),
+        F.min("first_seen").alias("first_seen"),
+    )
+    return merged.select("repo", *[F.col(f"_d.{c}").alias(c) for c in HIT_COLUMNS if c != "repo"],
+                         "sightings", "first_seen")
+
+
 def latest_repos(responses: DataFrame) -> DataFrame:
     """The repository table: one row per repository with its most recent descriptor."""
     return merge_hits(parse_repo_search(responses))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repolens.session import configure
 
-TABLES = ("source_files", "search_responses", "archives", "advisories", "dependencies_cve", "result_files")
+TABLES = ("source_files", "search_responses", "archives", "advisories", "dependencies_cve", "result_files",
+          "manifest_snapshots")
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -48,3 +49,8 @@ def audit_records(spark: SparkSession, base: str) -> DataFrame:
 def result_files(spark: SparkSession, base: str) -> DataFrame:
     """Files of earlier result folders: folder, name, content, modified_at."""
     return read_table(spark, base, "result_files")
+
+
+def manifest_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Package manifests collected over time: repo, path, content, collected_at."""
+    return read_table(spark, base, "manifest_snapshots")
