@@ -139,6 +139,11 @@ def package_popularity(spark: SparkSession, base: str) -> DataFrame:
     return dep.package_popularity(t.source_files(spark, base))
 
 
+def lookalike_packages(spark: SparkSession, base: str) -> DataFrame:
+    """Declared package names that look like a misspelt, more widely used one."""
+    return dep.lookalike_packages(dep.package_popularity(t.source_files(spark, base)))
+
+
 def manifest_name_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Package names declared in more than one repository."""
     return dep.manifest_name_conflicts(t.source_files(spark, base))
@@ -287,6 +292,11 @@ def dependency_license_mix(spark: SparkSession, base: str) -> DataFrame:
     return manifest_history.dependency_license_mix(t.manifest_snapshots(spark, base))
 
 
+def component_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Packages installed in each repository, with versions, licences and advisories."""
+    return manifest_history.component_inventory(t.manifest_snapshots(spark, base), t.advisories(spark, base))
+
+
 def exposure_history(spark: SparkSession, base: str) -> DataFrame:
     """Packages, known advisories and stars of each repository at each manifest snapshot."""
     return manifest_history.exposure_history(

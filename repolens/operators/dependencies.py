@@ -204,3 +204,24 @@ def heavy_hitter_packages(files: DataFrame, top: int = 100) -> DataFrame:
     e = dependency_edges(files)
     counts = e.groupBy("package").agg(F.count(F.lit(1)).alias("approx_edges"))
     return counts.orderBy(F.col("approx_edges").desc(), F.col("package").asc()).limit(top)
+
+
+def lookalike_packages(popularity: DataFrame) -> DataFrame:
+    """Package names one typing error away from a more widely used one.
+
+    ``popularity`` holds package and repos. An error is a character inserted, deleted or replaced, or two
+    neighbours swapped. Two such names are equal after deleting at most one character of each, so
+    names are joined on those shortened forms and then compared in full.
+    """
+    forms = F.transform(F.sequence(F.lit(0), F.char_length("package")), lambda i: F.concat(
+        F.substring("package", F.lit(1), F.greatest(i - 1, F.lit(0))),
+        F.when(i == 0, F.col("package")).otherwise(F.substring("package", i + 1, F.char_length("package")))))
+    names = popularity.select("package", "repos", F.explode(F.array_distinct(forms)).alias("form"))
+    wider = names.select(F.col("package").alias("resembles"), F.col("repos").alias("resembles_repos"), "form")
+    pairs = names.join(wider, "form").where(F.col("repos") < F.col("resembles_repos")).drop("form").distinct()
+    length = F.char_length("package")
+    swapped = F.exists(F.sequence(F.lit(1), F.greatest(length - 1, F.lit(1))), lambda i: F.concat(
+        F.substring("package", F.lit(1), i - 1), F.substring("package", i + 1, F.lit(1)),
+        F.substring("package", i, F.lit(1)), F.substring("package", i + 2, length)) == F.col("resembles"))
+    return pairs.where((F.levenshtein("package", "resembles") == 1) | swapped).select(
+        "package", "resembles", "repos", "resembles_repos")

@@ -18,6 +18,7 @@ from repolens.operators.search import _newest_key, parse_repo_search
 
 #: A part of a licence expression that starts so, in any case, names a copyleft licence.
 COPYLEFT = ("GPL", "LGPL", "AGPL", "MPL", "EPL", "EUPL", "CDDL")
+VENDORED = "(^|/)node_modules/"
 MICROS_PER_DAY = 86_400_000_000.0
 
 
@@ -41,7 +42,7 @@ def dependency_license_mix(manifests: DataFrame) -> DataFrame:
     declared = manifests.where(valid).select(
         "repo", "collected_at", "path", F.sha2("content", 256).alias("digest"),
         declared_license(F.col("content")).alias("license"), manifest_name(parsed, valid).alias("name"),
-        F.col("path").rlike("(^|/)node_modules/").alias("vendored"),
+        F.col("path").rlike(VENDORED).alias("vendored"),
     )
     latest = manifests.groupBy("repo").agg(F.max("collected_at").alias("collected_at"))
     rows = declared.join(latest, ["repo", "collected_at"], "left_semi").dropDuplicates(["repo", "path", "digest"])
@@ -52,6 +53,31 @@ def dependency_license_mix(manifests: DataFrame) -> DataFrame:
     ).withColumn("copyleft", F.col("license").rlike(f"(?i)(^|[^A-Za-z0-9])({'|'.join(COPYLEFT)})"))
 
 
+def component_inventory(manifests: DataFrame, advisories: DataFrame) -> DataFrame:
+    """Every package installed in a repository's latest manifests: version, copies, licences and known advisories.
+
+    Installed packages are the valid manifests with a name below a ``node_modules`` folder. A package without a
+    version meets only advisories for every version.
+    """
+    parsed = parse_manifest(F.col("content"))
+    valid = manifest_valid(F.col("content"), parsed)
+    version = F.from_json("content", "version variant", STRICT_JSON).getField("version")
+    installed = manifests.where(F.col("path").rlike(VENDORED) & valid).select(
+        "repo", "collected_at", "path", manifest_name(parsed, valid).alias("package"),
+        F.when(F.schema_of_variant(version) == "STRING", F.variant_get(version, "$", "string")).alias("version"),
+        declared_license(F.col("content")).alias("license"),
+    ).where(F.col("package").isNotNull())
+    latest = manifests.groupBy("repo").agg(F.max("collected_at").alias("collected_at"))
+    components = installed.join(latest, ["repo", "collected_at"], "left_semi").groupBy("repo", "package", "version").agg(
+        F.count_distinct("path").alias("copies"), F.array_sort(F.collect_set("license")).alias("licenses"))
+    known = advisories.groupBy("package").agg(F.collect_set(F.struct("advisory_id", "version")).alias("known"))
+    meets = F.filter("known", lambda a: a["version"].isNull() | F.coalesce(a["version"] == F.col("version"), F.lit(False)))
+    ids = F.array_sort(F.array_distinct(F.transform(meets, lambda a: a["advisory_id"])))
+    return components.join(known, "package", "left").select(
+        "repo", "package", "version", "copies", "licenses",
+        F.coalesce(ids, F.array().cast("array<string>")).alias("advisories"))
+
+
 def _snapshot_edges(manifests: DataFrame) -> DataFrame:
     """Distinct (repo, collected_at, package, spec) that the manifests of each snapshot declare."""
     return edges_of_manifests(_manifest_rows(manifests)).select("repo", "collected_at", "package", "spec").distinct()

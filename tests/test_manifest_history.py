@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from repolens import jobs
 from repolens.operators import advisories as adv
-from repolens.operators import search
+from repolens.operators import dependencies, search
 from repolens.plans import manifest_history, report
 from repolens.sources import tables as t
 from repolens.sources.results import ParsedResults
@@ -111,6 +111,46 @@ def test_license_mix_of_the_sample(spark, small):
     assert_same(jobs.dependency_license_mix(spark, small).collect(), want)
 
 
+def test_component_inventory(spark, small):
+    rows, latest, groups = t.manifest_snapshots(spark, small).collect(), {}, defaultdict(lambda: (set(), set()))
+    for r in rows:
+        latest[r.repo] = max(r.collected_at, latest.get(r.repo, r.collected_at))
+    for r in rows:
+        manifest = _object(r.content)
+        if r.collected_at == latest[r.repo] and manifest and "node_modules" in r.path.split("/")[:-1]:
+            if isinstance(name := manifest.get("name"), str):
+                version, text = manifest.get("version"), manifest.get("license")
+                paths, licenses = groups[r.repo, name, version if isinstance(version, str) else None]
+                paths.add(r.path)
+                text = text.get("type") if isinstance(text, dict) else text
+                if isinstance(text, str) and text.strip():
+                    licenses.add(text.strip())
+    _, by_package = _advisory_rows(t.advisories(spark, small).collect())
+    want = [(repo, name, version, len(paths), sorted(licenses),
+             sorted({a for a, v in by_package[name] if v is None or v == version}))
+            for (repo, name, version), (paths, licenses) in groups.items()]
+    assert any(w[5] for w in want)
+    assert_same(jobs.component_inventory(spark, small).collect(), want)
+
+
+def test_lookalike_packages(spark):
+    names = [("lodash", 9), ("lodahs", 1), ("lodas", 2), ("lodashh", 9), ("1odash", 1), ("ldoahs", 1), ("Lodash", 3),
+             ("a", 1), ("b", 2), ("", 1), ("ab", 5), ("ba", 4), ("caf\u00e9", 2), ("cafe", 3), ("\U0001f600x", 1), ("x\U0001f600", 2)]
+
+    def near(p, q):
+        if len(p) > len(q):
+            p, q = q, p
+        if len(p) < len(q):
+            return any(q[:i] + q[i + 1 :] == p for i in range(len(q))) and len(q) == len(p) + 1
+        wrong = [i for i in range(len(p)) if p[i] != q[i]]
+        return len(wrong) == 1 or (len(wrong) == 2 and wrong[1] == wrong[0] + 1
+                                   and p[wrong[0]] == q[wrong[1]] and p[wrong[1]] == q[wrong[0]])
+
+    want = [(p, q, m, n) for p, m in names for q, n in names if m < n and near(p, q)]
+    got = dependencies.lookalike_packages(spark.createDataFrame(names, "package string, repos long"))
+    assert_same(got.collect(), want)
+
+
 def test_license_forms(spark):
     forms = {'"MIT OR GPL-3.0"': ("MIT OR GPL-3.0", True), '" mit "': ("mit", False), '{"type":"lgpl-2.1"}': ("lgpl-2.1", True),
              '{"type":["MPL"]}': (None, None), '["MIT"]': (None, None), '""': (None, None), "null": (None, None),
