@@ -2,8 +2,9 @@
 
 Each host's paths form a tree. A segment keeps its own branch only if it is common and
 its known pages are blocked clearly more or less often than those of its siblings; all
-others share a wildcard. The templates that result are blocked if most of their
-known pages are, after smoothing, so a few known pages or none never block a template.
+others share a wildcard. A segment that a rule names always keeps its own branch, as the
+rule says nothing about the segments beside it. The templates that result are blocked if most of
+their known pages are, after smoothing, so a few known pages or none never block a template.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ RULES = (
     Rule("com", "/", "allow"),
     Rule("example.com", "/en/", "block"),
     Rule("www.example.com", "/en/", "allow"),
-    Rule("net", "/es/", "allow"),
+    Rule("net", "/es/", "block"),
     Rule("net", "/fr/", "block"),
 )
 
@@ -49,31 +50,40 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def longest_rule(rules: tuple[Rule, ...]) -> Column:
-    """The longest rule that fits the columns host and path, as (rule, verdict); null if none does."""
+    """The longest rule that fits the columns host and path; null if none does.
+
+    It comes as (rule, verdict, named), where ``named`` is how many whole segments its path names.
+    """
     def fits(rule: Rule) -> Column:
         return (((F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}"))
                 & F.col("path").startswith(rule.path))
 
     best = sorted(rules, key=lambda r: -len(r.host + r.path))
-    return F.coalesce(*[F.when(fits(r), F.struct(F.lit(r.host + r.path).alias("rule"), F.lit(r.verdict).alias("verdict")))
+    return F.coalesce(*[F.when(fits(r), F.struct(F.lit(r.host + r.path).alias("rule"), F.lit(r.verdict).alias("verdict"),
+                                                 F.lit(r.path.count("/") - 1).alias("named")))
                         for r in best])
 
 
 def add_templates(pages: DataFrame) -> DataFrame:
-    """``pages`` (host, path, blocked: true, false or null if not known) with ``template``."""
+    """``pages`` with ``template``.
+
+    They have host, path, blocked (true, false or null if not known) and named, the number of
+    leading segments that the page's rule names, or null.
+    """
     segment = F.get(F.split("path", "/"), F.col("level"))
     known, blocked = F.count("blocked"), F.count(F.when(F.col("blocked"), 1))
     out = pages.withColumn("template", F.lit(""))
     for level in range(1, DEPTH + 1):
         out = out.withColumn("level", F.lit(level)).withColumn("segment", segment).drop("level")
-        nodes = out.groupBy("host", "template", "segment").agg(known.alias("known"), blocked.alias("bad"))
+        nodes = out.groupBy("host", "template", "segment").agg(
+            known.alias("known"), blocked.alias("bad"), F.coalesce(F.max("named") >= level, F.lit(False)).alias("by_name"))
         total = nodes.groupBy("host", "template").agg(F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad"))
         rest = F.col("all_known") - F.col("known")
         share = (F.col("all_bad") + 1) / (F.col("all_known") + 2)
         gap = F.abs((F.col("bad") + 1) / (F.col("known") + 2) - (F.col("all_bad") - F.col("bad") + 1) / (rest + 2))
         error = F.sqrt(share * (1 - share) * (1 / (F.col("known") + 2) + 1 / (rest + 2)))
         own = (nodes.join(total, ["host", "template"])
-               .where((F.col("known") >= LEAST_PAGES) & (gap >= LEAST_DIFFERENCE * error))
+               .where(F.col("by_name") | (F.col("known") >= LEAST_PAGES) & (gap >= LEAST_DIFFERENCE * error))
                .select("host", "template", "segment", F.lit(True).alias("own")))
         step = (F.when(F.col("segment").isNull(), "").when(F.col("own"), F.concat(F.lit("/"), "segment"))
                 .otherwise("/*"))
@@ -90,7 +100,7 @@ def judge_urls(urls: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """
     host, path = host_and_path(F.col("url").cast("string"))
     ruled = urls.select("page_id", host.alias("host"), path.alias("path")).withColumn("by_rule", longest_rule(rules))
-    pages = add_templates(ruled.withColumn("blocked", F.col("by_rule.verdict") == "block"))
+    pages = add_templates(ruled.select("*", (F.col("by_rule.verdict") == "block").alias("blocked"), "by_rule.named"))
     shares = pages.groupBy("host", "template").agg(
         ((F.count(F.when(F.col("blocked"), 1)) + PRIOR_PAGES * PRIOR_SHARE)
          / (F.count("blocked") + PRIOR_PAGES)).alias("blocked_share"))
