@@ -32,6 +32,7 @@ MOST_OWNERS, MOST_DOCUMENTS = 1, 20  # that have a live credential
 _HEX = np.isin(np.arange(256), list(b"0123456789abcdef"))
 _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
 _RUN = np.array([chr(b).isalnum() and b < 128 or b in b"+/_-" for b in range(256)])
+_HEX_REST, _RUN_REST = re.compile(rb"[0-9a-f]*"), re.compile(rb"[A-Za-z0-9+/_-]*")
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -51,16 +52,12 @@ def find_spans(text: np.ndarray) -> list[tuple[int, int, int, bytes]]:
         found += [(m.start(), 0, m.end(), m[2]) for m in ASSIGN.finditer(raw) if len(m[2]) >= LEAST_VALUE]
     if b"AKIA" in raw:
         found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(raw)]
-    for at in range(0, len(text), SPAN_BYTES):  # a run that crosses into the next part is found whole below
-        end = min(at + SPAN_BYTES, len(text))
-        for kind, inside, least in ((2, _HEX, LEAST_HEX), (3, _RUN, LEAST_RUN)):
-            begin, stop = at, end
-            while begin and inside[text[begin]] and inside[text[begin - 1]] and begin < end:
-                begin += 1  # belongs to a run of the part before
-            while stop < len(text) and inside[text[stop - 1]] and inside[text[stop]]:
-                stop += 1
-            for a, b in _long_runs(inside[text[begin:stop]], least) + begin:
-                found.append((int(a), kind, int(b), raw[a:b]))
+    for kind, inside, rest, least in ((2, _HEX, _HEX_REST, LEAST_HEX), (3, _RUN, _RUN_REST, LEAST_RUN)):
+        begin = 0
+        while begin < len(text):  # part by part; a part ends where the run that crosses its border does
+            end = rest.match(raw, min(begin + SPAN_BYTES, len(text))).end()
+            found += [(int(a), kind, int(b), raw[a:b]) for a, b in _long_runs(inside[text[begin:end]], least) + begin]
+            begin = end
     base = [(a, b) for a, kind, b, _ in found if kind < 3]
     found = sorted(x for x in found if x[1] < 3 or _is_mixed(x[3]) and not any(a < x[2] and x[0] < b for a, b in base))
     if found and not text.max() < 128:
