@@ -1,9 +1,9 @@
 """Finds credentials in whole texts and tells live ones from examples by who has them.
 
 Three patterns always count. Any other long mixed run of letters and digits is only a
-candidate: the collection shows how many owners and documents have the same value. One
-that a single owner has looks live and is reported; one that many have is an example
-that people copied.
+candidate: the collection shows how many owners have the same value. One that a single
+owner has looks live and is reported, however often it occurs there; one that several have
+is an example that people copied.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ ASSIGN = re.compile(rb"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:
 ACCESS = re.compile(rb"AKIA[A-Z0-9]{14,}")
 NAMES = (b"passw", b"secret", b"token", b"api")  # one of them is in every text that ASSIGN matches
 LEAST_VALUE, LEAST_HEX, LEAST_RUN = 12, 16, 24  # characters
-MOST_OWNERS, MOST_DOCUMENTS = 1, 20  # that have a live credential
+MOST_OWNERS = 1  # that have a live credential
 
 _HEX = np.isin(np.arange(256), list(b"0123456789abcdef"))
 _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
@@ -103,9 +103,8 @@ def scan_secrets(docs: DataFrame, scratch: Scratch) -> DataFrame:
         .withColumn("row", F.monotonically_increasing_id()), "found")
     candidates = (found.select("row", "owner", F.explode("spans").alias("span")).where("span.kind = 3")
                   .select("row", "owner", "span", F.col("span.value").alias("value")))
-    live = (candidates.groupBy("value", "owner").agg(F.count("*").alias("documents"))
-            .groupBy("value").agg(F.count("*").alias("owners"), F.sum("documents").alias("documents"))
-            .where((F.col("owners") <= MOST_OWNERS) & (F.col("documents") <= MOST_DOCUMENTS)).select("value"))
+    live = (candidates.select("value", "owner").distinct().groupBy("value").agg(F.count("*").alias("owners"))
+            .where(F.col("owners") <= MOST_OWNERS).select("value"))
     place = F.struct("span.start", "span.kind", "span.end")
     added = candidates.join(live, "value", "left_semi").groupBy("row").agg(F.collect_list(place).alias("added"))
     base = F.transform(F.filter("spans", lambda s: s["kind"] < 3),
