@@ -133,7 +133,7 @@ def encoded(text: Column, tokenizer: str | None = None) -> Column:
     def encode(column: pa.Array) -> pa.Array:
         return byte_pairs(path).encode(column)
 
-    return encode(text.cast("string"))
+    return encode.asNondeterministic()(text.cast("string"))  # so Spark encodes once even where ids are used twice
 
 
 def decoded(ids: Column, tokenizer: str | None = None) -> Column:
