@@ -47,9 +47,12 @@ class Encoder:
         self._ids: dict[bytes, bytes] = {b"": b""}
 
     def encode(self, text: bytes) -> bytes:
-        if b"<|" not in text:  # special tokens, which begin so, do have a case
-            text = text.lower()
         words = text.replace(b"\n", b" ").split(b" ")
+        if text.isascii():
+            if b"<|" not in text:  # special tokens, which begin so, do have a case
+                words = text.lower().replace(b"\n", b" ").split(b" ")
+        elif b"<|" not in text:  # a capital and an accent after it are composed before the tokenizer drops the case
+            words = [word.lower() if word.isascii() else word for word in words]
         ids = self._ids
         if new := [word for word in set(words) if word not in ids]:
             if len(ids) > KNOWN_WORDS:

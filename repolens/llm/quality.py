@@ -9,17 +9,16 @@ scoring runs on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.llm.exact_dedup import quoted
 from repolens.llm.labels import FOLDS, fold, labelled, logistic, probability
-from repolens.llm.storage import free_name
-from repolens.llm.toxicity import text_scores
+from repolens.llm.storage import free_name, quoted
 from repolens.llm.words import text_bytes
 from repolens.sources.tables import read_table
 
@@ -36,7 +35,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def _sample_chunks(batches: Batches) -> Batches:
-    """text, label -> TRAINING_CHUNKS chunks of the text as one binary value; a short text is repeated."""
+    """text, label, order -> TRAINING_CHUNKS chunks of the text as one binary value, label, order; a short text is repeated."""
     size = 2 * STRIDE
     for batch in batches:
         data, bounds = text_bytes(batch.column("text"))
@@ -45,7 +44,8 @@ def _sample_chunks(batches: Batches) -> Batches:
             text = data[a:b] if b - a >= size else np.resize(np.append(data[a:b], np.uint8(10)), size)
             starts = np.linspace(0, len(text) - size, TRAINING_CHUNKS).astype(int)
             out.append(b"".join(text[s : s + size].tobytes() for s in starts))
-        yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary()), batch.column("label")], ["chunks", "label"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(out, pa.binary()), batch.column("label"), batch.column("order")], ["chunks", "label", "order"])
 
 
 class QualityModel:
@@ -129,13 +129,13 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Quality
     order = F.xxhash64("doc_id")
     total = max(1, labels.count())
 
-    def sample(rows: DataFrame, share: float, most: int) -> DataFrame:
-        # a hash keeps about twice the rows wanted before the exact cut, so that few are sorted
+    def sample(rows: DataFrame, share: float, most: int, work: Callable[[Batches], Batches], schema: str) -> pd.DataFrame:
+        # a hash keeps about twice the rows wanted before the exact cut; only what ``work`` makes of their texts is sorted
         kept = rows.where(F.pmod(order, F.lit(1_000_000)) < int(min(1.0, 2 * most / (share * total)) * 1_000_000))
-        return kept.select("text", "label", order.alias("order")).orderBy("order").limit(most).select("text", "label")
+        return (kept.select("text", "label", order.alias("order")).mapInArrow(work, f"{schema}, label int, order long")
+                .orderBy("order").limit(most).toPandas())
 
-    trained = (sample(known.where(F.col("fold") < FOLDS - 1), 0.6, TRAINING_ROWS)
-               .mapInArrow(_sample_chunks, "chunks binary, label int").toPandas())
+    trained = sample(known.where(F.col("fold") < FOLDS - 1), 0.6, TRAINING_ROWS, _sample_chunks, "chunks binary")
     if len(trained):
         chunks = np.frombuffer(b"".join(trained["chunks"]), np.uint8).reshape(len(trained), TRAINING_CHUNKS, 2 * STRIDE)
         model.fit(chunks, trained["label"].to_numpy(np.float32))
@@ -143,15 +143,24 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Quality
     def features(batches: Batches) -> Batches:
         for batch in batches:
             x = model.features(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([pa.array(x[:, 0]), pa.array(x[:, 1]), batch.column("label")],
-                                             ["mean", "lowest", "label"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x[:, 0]), pa.array(x[:, 1]), batch.column("label"), batch.column("order")],
+                ["mean", "lowest", "label", "order"])
 
-    held = (sample(known.where(F.col("fold") == FOLDS - 1), 0.2, CALIBRATION_ROWS)
-            .mapInArrow(features, "mean double, lowest double, label int").toPandas())
+    held = sample(known.where(F.col("fold") == FOLDS - 1), 0.2, CALIBRATION_ROWS, features, "mean double, lowest double")
     model.weights = logistic(held[["mean", "lowest"]].to_numpy(), held["label"].to_numpy(float))
     return model
 
 
+def text_scores(score: Callable[[pa.Array], np.ndarray]) -> Column:
+    """The score of each whole text of the column ``text``, computed on Arrow batches."""
+    @F.arrow_udf("double")
+    def scored(text: pa.Array) -> pa.Array:
+        return pa.array(score(text))
+
+    return scored(F.col("text").cast("string"))
+
+
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
     """``docs`` whose whole text scores at least ``least``. All columns are kept; null and empty texts are scored as one line break."""
     name = free_name(docs, "quality")

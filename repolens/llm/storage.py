@@ -33,9 +33,9 @@ class Scratch:
         return self._spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
-        """Remove tables that ``keep`` wrote."""
+        """Remove tables that ``keep`` wrote; without names, all of them."""
         jvm = self._spark._jvm
-        for name in names:
+        for name in names or sorted(self._made):
             if name in self._made:
                 path = jvm.org.apache.hadoop.fs.Path(f"{self._root}/{name}")
                 path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
@@ -73,6 +73,22 @@ def addressed(docs: DataFrame, scratch: Scratch, file: str, row: str) -> DataFra
     return _with_place(as_stored(docs, scratch), file, row)
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark reads it whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def without_rows(docs: DataFrame, gone: DataFrame, scratch: Scratch) -> DataFrame:
+    """``docs``, as ``as_stored`` returned them, without the rows that ``gone`` (file, row) addresses.
+
+    The addresses are written first: a few bytes each, so that Spark knows their size and sends them to
+    the texts, unless they are too many for that.
+    """
+    file, row = free_name(docs, "row_file"), free_name(docs, "row_index")
+    gone = scratch.keep(gone.select(F.col("file").alias(file), F.col("row").alias(row)), "gone")
+    return addressed(docs, scratch, file, row).join(gone, [file, row], "left_anti").select(*map(quoted, docs.columns))
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The text column with null as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -1,16 +1,18 @@
-"""Toxicity scores from two word models, one of toxic and one of ordinary documents.
-
-An expression is a word or its first few bytes. Each class gives it a Kneser-Ney
-probability: its discounted count in the class plus a share of its count in both,
-so that an expression one class has hardly seen falls back on the shared counts.
-The difference of the two log-likelihoods per word, over the document and over its worst
-passage, becomes a probability by a logistic regression on documents that no
-count comes from.
+"""Toxicity scores from two Kneser-Ney models, one of toxic and one of ordinary documents.
+
+A word is a path from its first bytes over a longer stem to the whole word. In each class every
+step has a Kneser-Ney probability: its discounted count there, and a share of what discounting set
+free. That share is the same for both classes, by the number of contexts the step occurs in. So a
+rare word says little by itself and counts as its stem does, and an unknown one as its longest known stem.
+
+A document's two log-likelihoods are compared per word, over all words and over those that are far
+likelier in toxic documents. A logistic regression on documents that no count comes from turns both into a probability.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,159 +20,176 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.llm.byte_spans import spans
-from repolens.llm.exact_dedup import quoted
-from repolens.llm.labels import FOLDS, fold, labelled, logistic, probability
-from repolens.llm.storage import free_name
+from repolens.llm.labels import FOLDS, fold, labelled, logistic
+from repolens.llm.storage import Scratch, addressed, as_stored, without_rows
 from repolens.llm.words import stem_hashes
 from repolens.sources.tables import read_table
 
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalpha())
 STEMS = (5, 7)  # bytes
 DISCOUNT = 0.75
-PASSAGE = 12  # words
-#: An expression stays in the model if dropping it would cost the toxic documents so much log-likelihood.
-LEAST_GAIN = 12.0
-#: Copies of one document repeat its words in one context; an expression needs several.
-LEAST_CONTEXTS = 5
-MODEL_SIZE = 1 << 18  # expressions with the largest gain, sent to every task
-ALL_WORDS = 0  # in counts, the place of all words of a class
-CALIBRATION_ROWS = 20_000  # labelled documents for the logistic regression
+MUCH_LIKELIER = 2.0  # log-likelihood ratio from which a word counts as typical of toxic documents
+BLOCK_UNITS = 1 << 22  # words and stems, some 50 MB, sent to the tasks at a time; more take further passes
+CALIBRATION_ROWS = 20_000  # labelled documents for the logistic regression, chosen by a hash of their ids
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _count_toxic(batches: Batches) -> Batches:
-    """text -> unit, documents with it, contexts (a bit for each of 64 groups of words before it)."""
+def _count(batches: Batches) -> Batches:
+    """text, label -> unit, its parent, level, occurrences in both classes, and a bit for each of 64 groups of words before it."""
     for batch in batches:
-        for data, bounds, _ in spans(batch.column("text"), 0):
+        label = batch.column("label").to_numpy()
+        for data, bounds, rows in spans(batch.column("text"), 0):
             units, first = stem_hashes(data, bounds, SEPARATORS, STEMS)
-            doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            bit = np.uint64(1) << (np.roll(units[-1], 1) & np.uint64(63))
-            for row in units:
+            toxic = np.repeat(label[rows], np.diff(first)).astype(np.int64)
+            before = np.roll(units[-1], 1)
+            before[first[:-1][np.diff(first) > 0]] = 0  # nothing stands before the first word of a text
+            context = np.uint64(1) << (before & np.uint64(63))
+            for level, row in enumerate(units):
                 order = np.argsort(row, kind="stable")
-                unit, own = row[order], doc[order]
-                new = np.concatenate([[True], unit[1:] != unit[:-1]])[: len(unit)]
-                starts = np.flatnonzero(new)
+                unit = row[order]
+                starts = np.flatnonzero(np.append(True, unit[1:] != unit[:-1])[: len(unit)])
                 if len(starts):
-                    new[1:] |= own[1:] != own[:-1]
+                    all_of, bad = np.diff(np.append(starts, len(unit))), np.add.reduceat(toxic[order], starts)
+                    parent = units[level - 1][order][starts] if level else np.zeros(len(starts), np.uint64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(unit[starts].view(np.int64)), pa.array(np.add.reduceat(new.astype(np.int64), starts)),
-                         pa.array(np.bitwise_or.reduceat(bit[order], starts).view(np.int64))],
-                        ["unit", "docs", "contexts"])
-
+                        [pa.array(unit[starts].view(np.int64)), pa.array(parent.view(np.int64)),
+                         pa.array(np.full(len(starts), level, np.int32)), pa.array(bad), pa.array(all_of - bad),
+                         pa.array(np.bitwise_or.reduceat(context[order], starts).view(np.int64))],
+                        ["unit", "parent", "level", "toxic", "ordinary", "contexts"])
+
+
+def _weight(side: str) -> Column:
+    """The share of a class's probability below a parent that discounting sets free."""
+    total = F.col(f"{side}_all")
+    return F.when(total > 0, DISCOUNT * F.col(f"{side}_kinds") / total).otherwise(1.0)
+
+
+def _likelihood(side: str) -> Column:
+    """Kneser-Ney probability of a unit below its parent in one class."""
+    own = F.when(F.col(side) > 0, (F.col(side) - DISCOUNT) / F.col(f"{side}_all")).otherwise(0.0)
+    return own + _weight(side) * F.col("contexts") / F.col("contexts_all")
+
+
+def log_ratios(counted: DataFrame, scratch: Scratch) -> DataFrame:
+    """(unit, stem, ratio) for every word and stem in labelled documents (text, label).
+
+    ``ratio`` is the log of how much likelier a word is in toxic documents if ``unit`` is the longest part of it that is
+    known; unknown words have the ratio 0. ``stem`` is the unit's first stem.
+    """
+    counts = scratch.keep(
+        counted.select("text", "label").mapInArrow(
+            _count, "unit long, parent long, level int, toxic long, ordinary long, contexts long")
+        .groupBy("level", "unit", "parent").agg(
+            F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
+            F.bit_count(F.bit_or("contexts")).alias("contexts")), "counts")
+    below = counts.groupBy("parent").agg(
+        *(F.sum(c).alias(f"{c}_all") for c in ("toxic", "ordinary", "contexts")),
+        *(F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in ("toxic", "ordinary")))
+    free = F.log(_weight("toxic")) - F.log(_weight("ordinary"))
+    above = F.broadcast(below.where("parent = 0")).select("*", F.lit(None).cast("long").alias("stem"), (-free).alias("path"))
+    known = []
+    for level in range(len(STEMS) + 1):
+        step = F.log(_likelihood("toxic")) - F.log(_likelihood("ordinary"))
+        path = scratch.keep(counts.where(F.col("level") == level).join(above, "parent").select(
+            "unit", F.coalesce("stem", "unit").alias("stem"), (F.col("path") + step).alias("path")), f"level-{level}")
+        if level < len(STEMS):
+            above = path.withColumnRenamed("unit", "parent").join(below, "parent")
+            known.append(above.select(F.col("parent").alias("unit"), "stem", (F.col("path") + free).alias("ratio")))
+        else:
+            known.append(path.withColumnRenamed("path", "ratio"))
+    return reduce(DataFrame.unionByName, known)
+
+
+def _measure(units: np.ndarray, ratios: np.ndarray, keys: list[str]) -> Callable[[Batches], Batches]:
+    """keys, text -> keys, words, the sum of all words' ratios and of what exceeds MUCH_LIKELIER, for words known here"""
+    order = np.argsort(units)
+    units, ratios = units[order], np.append(ratios[order], np.float32(0))
 
-def _count_known(known: np.ndarray) -> Callable[[Batches], Batches]:
-    """text -> for expressions of the sorted array ``known`` the documents with them; at ALL_WORDS, the words."""
     def run(batches: Batches) -> Batches:
-        counts, total = np.zeros(len(known) + 1, np.int64), 0
         for batch in batches:
-            for data, bounds, _ in spans(batch.column("text"), 0):
-                units, first = stem_hashes(data, bounds, SEPARATORS, STEMS)
-                doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
-                total += units.shape[1]
-                at = _find(known, units.ravel())
-                found = at < len(known)
-                pairs = np.unique(at[found] * np.int64(len(first)) + np.tile(doc, len(units))[found])
-                np.add.at(counts, pairs // len(first), 1)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(known[used].view(np.int64), ALL_WORDS)), pa.array(np.append(counts[used], total))],
-            ["unit", "docs"])
+            words, total, excess = np.zeros(batch.num_rows, np.int64), *np.zeros((2, batch.num_rows))
+            for data, bounds, rows in spans(batch.column("text"), 0):
+                found, first = stem_hashes(data, bounds, SEPARATORS, STEMS)
+                ratio = np.zeros(found.shape[1], np.float32)
+                for row in found:  # from the shortest stem to the whole word
+                    at = np.searchsorted(units, row)
+                    known = units[np.minimum(at, len(units) - 1)] == row if len(units) else np.zeros(len(row), bool)
+                    ratio[known] = ratios[at[known]]
+                np.add.at(words, rows, np.diff(first))
+                for sums, values in ((total, ratio), (excess, np.maximum(ratio - MUCH_LIKELIER, 0))):
+                    ends = np.append(0.0, np.cumsum(values, dtype=float))
+                    np.add.at(sums, rows, ends[first[1:]] - ends[first[:-1]])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(key) for key in keys), pa.array(words), pa.array(total), pa.array(excess)],
+                [*keys, "words", "total", "excess"])
     return run
 
 
-def _find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The place of each value in a sorted array; its length for a value that is not there."""
-    if not len(known):
-        return np.zeros(len(values), np.int64)
-    at = np.searchsorted(known, values)
-    return np.where(known[np.minimum(at, len(known) - 1)] == values, at, len(known))
-
-
 class ToxicityModel:
-    """Log-likelihood ratios of expressions and the weights that turn a document's into a score."""
-
-    def __init__(self, units: np.ndarray, ratios: np.ndarray) -> None:
-        order = np.argsort(units)
-        self.units, self.ratios = units[order], np.append(ratios[order], 0.0)
-        self.weights = np.zeros(3)
-
-    def features(self, column: pa.Array) -> np.ndarray:
-        """For each text, the ratio per word and the largest ratio per word of a passage; 0 without words."""
-        total, words, worst = np.zeros((3, len(column)))
-        for data, bounds, rows in spans(column, 128):
-            units, first = stem_hashes(data, bounds, SEPARATORS, STEMS)
-            ratio = np.zeros(units.shape[1])
-            for row in units:  # a longer expression that the model knows overrules its stem
-                at = _find(self.units, row)
-                ratio = np.where(at < len(self.units), self.ratios[at], ratio)
-            sums = np.concatenate([[0], np.cumsum(ratio)])
-            np.add.at(total, rows, sums[first[1:]] - sums[first[:-1]])
-            np.add.at(words, rows, np.diff(first))
-            start = np.repeat(first[:-1], np.diff(first))
-            passages = sums[1:] - sums[np.maximum(np.arange(len(ratio)) + 1 - PASSAGE, start)]
-            full = first[1:] > first[:-1]
-            if full.any():
-                np.maximum.at(worst, rows[full], np.maximum.reduceat(passages, first[:-1][full]))
-        return np.column_stack([total / np.maximum(words, 1), worst / PASSAGE])
-
-    def score(self, column: pa.Array) -> np.ndarray:
-        return probability(self.features(column), self.weights)
-
-
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
-    """Count expressions in all labelled documents outside the held-out fold and fit the model."""
+    """Log-likelihood ratios as a table, and the weights that turn a document's into a score."""
+
+    def __init__(self, ratios: DataFrame) -> None:
+        self._ratios = ratios
+        self._blocks = 1 + ratios.count() // BLOCK_UNITS
+        self.weights: np.ndarray | None = None  # without labelled documents of both classes no text is found toxic
+
+    def features(self, docs: DataFrame, keys: list[str]) -> DataFrame:
+        """``keys``, mean and typical for each row of ``docs`` (keys, text); null without words.
+
+        Rows are measured against one block of the model after another. The parts of a word are in one block.
+        """
+        kinds = ", ".join(f"{key} {docs.schema[key].dataType.simpleString()}" for key in keys)
+        passes = []
+        for block in range(self._blocks):
+            part = (self._ratios.where(F.pmod("stem", F.lit(self._blocks)) == block)
+                    .select("unit", F.col("ratio").cast("float").alias("ratio")).toPandas())
+            measure = _measure(part["unit"].to_numpy(np.int64).view(np.uint64), part["ratio"].to_numpy(np.float32), keys)
+            passes.append(docs.select(*keys, "text").mapInArrow(measure, f"{kinds}, words long, total double, excess double"))
+        sums = reduce(DataFrame.unionByName, passes)
+        if self._blocks > 1:
+            sums = sums.groupBy(*keys).agg(F.max("words").alias("words"), F.sum("total").alias("total"), F.sum("excess").alias("excess"))
+        words = F.nullif("words", F.lit(0))
+        return sums.select(*keys, (F.col("total") / words).alias("mean"), F.sqrt(F.col("excess") / words).alias("typical"))
+
+    def score(self, docs: DataFrame, keys: list[str]) -> DataFrame:
+        """``keys`` and the score of each row of ``docs`` (keys, text)."""
+        if self.weights is None:
+            return docs.select(*keys, F.lit(0.0).alias("score"))
+        start, mean, typical = map(float, self.weights)
+        odds = start + mean * F.col("mean") + typical * F.col("typical")
+        return self.features(docs, keys).select(*keys, F.coalesce(1 / (1 + F.exp(-odds)), F.lit(0.0)).alias("score"))
+
+
+def train(docs: DataFrame, labels: DataFrame, scratch: Scratch, label: str = "toxic") -> ToxicityModel:
+    """Count words in all labelled documents outside the held-out fold and fit the model."""
     known = labelled(docs, labels, label)
-    counted = known.where(F.col("fold") < FOLDS - 1)
-    toxic = (counted.where("label = 1").select("text").mapInArrow(_count_toxic, "unit long, docs long, contexts long")
-             .groupBy("unit").agg(F.sum("docs").alias("docs"), F.bit_or("contexts").alias("contexts")))
-    largest = (toxic.where((F.col("docs") * 4 >= LEAST_GAIN) & (F.bit_count("contexts") >= LEAST_CONTEXTS))
-               .orderBy(F.desc("docs"), "unit").limit(MODEL_SIZE).toPandas())
-    seen = {side: counted.where(f"label {test} 1").select("text")
-            .mapInArrow(_count_known(np.sort(largest["unit"].to_numpy(np.int64).view(np.uint64))), "unit long, docs long")
-            .groupBy("unit").agg(F.sum("docs").alias(side)) for side, test in (("in_toxic", "="), ("in_other", "<>"))}
-    both = seen["in_toxic"].join(seen["in_other"], "unit", "left").fillna(0, ["in_other"]).toPandas()
-    sums, both = both[both["unit"] == ALL_WORDS], both[both["unit"] != ALL_WORDS]
-    all_toxic, all_other = (max(1.0, float(sums[c].sum())) for c in ("in_toxic", "in_other"))
-    t, o = both["in_toxic"].to_numpy(float), both["in_other"].to_numpy(float)
-    backoff = DISCOUNT * 0.3 * (t + o) / (all_toxic + all_other)
-    ratio = (np.log(np.maximum(t - DISCOUNT, 0) / all_toxic + backoff)
-             - np.log(np.maximum(o - DISCOUNT, 0) / all_other + backoff))
-    kept = (t * ratio >= LEAST_GAIN) & (ratio > 1)
-    model = ToxicityModel(both["unit"].to_numpy(np.int64)[kept].view(np.uint64), ratio[kept])
-
-    def features(batches: Batches) -> Batches:
-        for batch in batches:
-            x = model.features(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([pa.array(x[:, 0]), pa.array(x[:, 1]), batch.column("label")],
-                                             ["mean", "worst", "label"])
-
-    last = (known.where(F.col("fold") == FOLDS - 1).withColumn("order", F.xxhash64("doc_id"))
-            .where(F.col("order") % max(1, labels.count() // (CALIBRATION_ROWS * FOLDS)) == 0).select("text", "label"))
-    rows = last.mapInArrow(features, "mean double, worst double, label int").toPandas()
-    model.weights = logistic(rows[["mean", "worst"]].to_numpy(), rows["label"].to_numpy(float))
+    model = ToxicityModel(scratch.keep(log_ratios(known.where(F.col("fold") < FOLDS - 1), scratch), "ratios"))
+    every = max(1, labels.count() // (CALIBRATION_ROWS * FOLDS))
+    last = known.where((F.col("fold") == FOLDS - 1) & (F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0))
+    rows = model.features(last, ["doc_id", "label"]).where("mean is not null").toPandas()
+    if rows["label"].nunique() == 2:
+        model.weights = logistic(rows[["mean", "typical"]].to_numpy(), rows["label"].to_numpy(float))
     return model
 
 
-def text_scores(score: Callable[[pa.Array], np.ndarray]) -> Column:
-    """The score of each whole text of the column ``text``, computed on Arrow batches."""
-    @F.arrow_udf("double")
-    def scored(text: pa.Array) -> pa.Array:
-        return pa.array(score(text))
+def score_documents(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
+    """doc_id, file, row and score for each document (doc_id, text), by a model of those that ``labels`` names.
 
-    return scored(F.col("text").cast("string"))
+    Texts without words score 0, null and empty ones included. Repeated rows get equal scores.
+    """
+    stored = addressed(docs.select("doc_id", F.col("text").cast("string").alias("text")), scratch, "file", "row")
+    return train(docs, labels, scratch).score(stored, ["doc_id", "file", "row"])
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those whose text scores 0.5 or more. All columns are kept; null texts stay."""
-    name = free_name(docs, "toxicity")
-    scored = docs.withColumn(name, text_scores(train(docs, labels).score))
-    return scored.where(F.col(name) < 0.5).select(*map(quoted, docs.columns))
+    """``docs`` without those whose text scores 0.5 or more. All columns are kept; null and empty texts stay."""
+    scratch = Scratch(docs.sparkSession, "toxicity")
+    docs = as_stored(docs, scratch)
+    return without_rows(docs, score_documents(docs, labels, scratch).where("score >= 0.5"), scratch)
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """The toxicity of every document, by a model of the labelled ones outside the held-out fold."""
-    docs = read_table(spark, base, "documents")
-    model = train(docs, read_table(spark, base, "labels"))
-    return docs.select("doc_id", (fold() == 0).alias("held_out"), text_scores(model.score).alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.5).cast("int"))
+    scored = score_documents(read_table(spark, base, "documents"), read_table(spark, base, "labels"), Scratch(spark, "toxicity"))
+    return scored.select("doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
