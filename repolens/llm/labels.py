@@ -16,17 +16,21 @@ def fold(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % FOLDS
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """(doc_id, text, label, fold) of documents with a label, without the held-out fold.
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """(doc_id, label, fold) of labelled documents outside the held-out fold.
 
     Repeated labels of a document count once, with the largest value; null labels are left out.
     """
-    known = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & (fold() != 0))
-             .groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label")))
+    return (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & (fold() != 0))
+            .groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label")).withColumn("fold", fold()))
+
+
+def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """(doc_id, text, label, fold) of documents with a label; see ``known_labels`` for which."""
+    known = known_labels(labels, label)
     if labels.count() <= BROADCAST_ROWS:
         known = F.broadcast(known)
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).join(known, "doc_id").withColumn(
-        "fold", fold())
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).join(known, "doc_id")
 
 
 def logistic(features: np.ndarray, label: np.ndarray, ridge: float = 0.1) -> np.ndarray:

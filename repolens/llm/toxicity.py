@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.llm.byte_spans import spans
-from repolens.llm.labels import FOLDS, fold, labelled, logistic
+from repolens.llm.labels import FOLDS, fold, known_labels, labelled, logistic
 from repolens.llm.storage import Scratch, addressed, as_stored, without_rows
 from repolens.llm.words import stem_hashes
 from repolens.sources.tables import read_table
@@ -126,60 +126,44 @@ def _measure(units: np.ndarray, ratios: np.ndarray, keys: list[str]) -> Callable
     return run
 
 
-class ToxicityModel:
-    """Log-likelihood ratios as a table, and the weights that turn a document's into a score."""
-
-    def __init__(self, ratios: DataFrame) -> None:
-        self._ratios = ratios
-        self._blocks = 1 + ratios.count() // BLOCK_UNITS
-        self.weights: np.ndarray | None = None  # without labelled documents of both classes no text is found toxic
-
-    def features(self, docs: DataFrame, keys: list[str]) -> DataFrame:
-        """``keys``, mean and typical for each row of ``docs`` (keys, text); null without words.
-
-        Rows are measured against one block of the model after another. The parts of a word are in one block.
-        """
-        kinds = ", ".join(f"{key} {docs.schema[key].dataType.simpleString()}" for key in keys)
-        passes = []
-        for block in range(self._blocks):
-            part = (self._ratios.where(F.pmod("stem", F.lit(self._blocks)) == block)
-                    .select("unit", F.col("ratio").cast("float").alias("ratio")).toPandas())
-            measure = _measure(part["unit"].to_numpy(np.int64).view(np.uint64), part["ratio"].to_numpy(np.float32), keys)
-            passes.append(docs.select(*keys, "text").mapInArrow(measure, f"{kinds}, words long, total double, excess double"))
-        sums = reduce(DataFrame.unionByName, passes)
-        if self._blocks > 1:
-            sums = sums.groupBy(*keys).agg(F.max("words").alias("words"), F.sum("total").alias("total"), F.sum("excess").alias("excess"))
-        words = F.nullif("words", F.lit(0))
-        return sums.select(*keys, (F.col("total") / words).alias("mean"), F.sqrt(F.col("excess") / words).alias("typical"))
-
-    def score(self, docs: DataFrame, keys: list[str]) -> DataFrame:
-        """``keys`` and the score of each row of ``docs`` (keys, text)."""
-        if self.weights is None:
-            return docs.select(*keys, F.lit(0.0).alias("score"))
-        start, mean, typical = map(float, self.weights)
-        odds = start + mean * F.col("mean") + typical * F.col("typical")
-        return self.features(docs, keys).select(*keys, F.coalesce(1 / (1 + F.exp(-odds)), F.lit(0.0)).alias("score"))
-
-
-def train(docs: DataFrame, labels: DataFrame, scratch: Scratch, label: str = "toxic") -> ToxicityModel:
-    """Count words in all labelled documents outside the held-out fold and fit the model."""
-    known = labelled(docs, labels, label)
-    model = ToxicityModel(scratch.keep(log_ratios(known.where(F.col("fold") < FOLDS - 1), scratch), "ratios"))
-    every = max(1, labels.count() // (CALIBRATION_ROWS * FOLDS))
-    last = known.where((F.col("fold") == FOLDS - 1) & (F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0))
-    rows = model.features(last, ["doc_id", "label"]).where("mean is not null").toPandas()
-    if rows["label"].nunique() == 2:
-        model.weights = logistic(rows[["mean", "typical"]].to_numpy(), rows["label"].to_numpy(float))
-    return model
-
+def measure_documents(docs: DataFrame, keys: list[str], ratios: DataFrame) -> DataFrame:
+    """``keys``, mean and typical for each row of ``docs`` (keys, text): the mean ratio of its words, and how much of it
+    words typical of toxic documents make up. Both are null without words.
 
-def score_documents(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
+    Rows are measured against one block of the ratios after another. The parts of a word are in one block.
+    """
+    kinds = ", ".join(f"{key} {docs.schema[key].dataType.simpleString()}" for key in keys)
+    blocks, passes = 1 + ratios.count() // BLOCK_UNITS, []
+    for block in range(blocks):
+        part = (ratios.where(F.pmod("stem", F.lit(blocks)) == block)
+                .select("unit", F.col("ratio").cast("float").alias("ratio")).toPandas())
+        measure = _measure(part["unit"].to_numpy(np.int64).view(np.uint64), part["ratio"].to_numpy(np.float32), keys)
+        passes.append(docs.select(*keys, "text").mapInArrow(measure, f"{kinds}, words long, total double, excess double"))
+    sums = reduce(DataFrame.unionByName, passes)
+    if blocks > 1:
+        sums = sums.groupBy(*keys).agg(F.max("words").alias("words"), F.sum("total").alias("total"), F.sum("excess").alias("excess"))
+    words = F.nullif("words", F.lit(0))
+    return sums.select(*keys, (F.col("total") / words).alias("mean"), F.sqrt(F.col("excess") / words).alias("typical"))
+
+
+def score_documents(docs: DataFrame, labels: DataFrame, scratch: Scratch, label: str = "toxic") -> DataFrame:
     """doc_id, file, row and score for each document (doc_id, text), by a model of those that ``labels`` names.
 
-    Texts without words score 0, null and empty ones included. Repeated rows get equal scores.
+    Texts without words score 0, null and empty ones included; so do all texts if there are no labelled documents of both
+    classes to learn from. Repeated rows get equal scores.
     """
+    counted = labelled(docs, labels, label).where(F.col("fold") < FOLDS - 1)
+    ratios = scratch.keep(log_ratios(counted, scratch), "ratios")
     stored = addressed(docs.select("doc_id", F.col("text").cast("string").alias("text")), scratch, "file", "row")
-    return train(docs, labels, scratch).score(stored, ["doc_id", "file", "row"])
+    measured = scratch.keep(measure_documents(stored, ["doc_id", "file", "row"], ratios), "measured")
+    every = max(1, labels.count() // (CALIBRATION_ROWS * FOLDS))
+    last = known_labels(labels, label).where((F.col("fold") == FOLDS - 1) & (F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0))
+    rows = measured.where("mean is not null").join(last, "doc_id").select("mean", "typical", "label").toPandas()
+    score = F.lit(0.0)
+    if rows["label"].nunique() == 2:
+        start, mean, typical = map(float, logistic(rows[["mean", "typical"]].to_numpy(), rows["label"].to_numpy(float)))
+        score = F.coalesce(1 / (1 + F.exp(-(start + mean * F.col("mean") + typical * F.col("typical")))), score)
+    return measured.select("doc_id", "file", "row", score.alias("score"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
