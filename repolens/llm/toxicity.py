@@ -136,8 +136,8 @@ def measure_documents(docs: DataFrame, keys: list[str], ratios: DataFrame) -> Da
     blocks, passes = 1 + ratios.count() // BLOCK_UNITS, []
     for block in range(blocks):
         part = (ratios.where(F.pmod("stem", F.lit(blocks)) == block)
-                .select("unit", F.col("ratio").cast("float").alias("ratio")).toPandas())
-        measure = _measure(part["unit"].to_numpy(np.int64).view(np.uint64), part["ratio"].to_numpy(np.float32), keys)
+                .select("unit", F.col("ratio").cast("float").alias("ratio")).toArrow())
+        measure = _measure(part["unit"].to_numpy().view(np.uint64), part["ratio"].to_numpy(), keys)
         passes.append(docs.select(*keys, "text").mapInArrow(measure, f"{kinds}, words long, total double, excess double"))
     sums = reduce(DataFrame.unionByName, passes)
     if blocks > 1:
@@ -158,7 +158,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, scratch: Scratch, label:
     measured = scratch.keep(measure_documents(stored, ["doc_id", "file", "row"], ratios), "measured")
     every = max(1, labels.count() // (CALIBRATION_ROWS * FOLDS))
     last = known_labels(labels, label).where((F.col("fold") == FOLDS - 1) & (F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0))
-    rows = measured.where("mean is not null").join(last, "doc_id").select("mean", "typical", "label").toPandas()
+    rows = measured.where("mean is not null").join(last, "doc_id").select("mean", "typical", "label").toArrow().to_pandas()
     score = F.lit(0.0)
     if rows["label"].nunique() == 2:
         start, mean, typical = map(float, logistic(rows[["mean", "typical"]].to_numpy(), rows["label"].to_numpy(float)))
