@@ -26,7 +26,7 @@ _MASK = (
     r"|/\*(?:[^*\r\n]++|\*(?!/))*+(?:(\r\n|\r|\n)(?:[^*]++|\*(?!/))*+)?(?:\*/|\z)"
     r'|"(?:[^"\\\r\n]++|\\[^\r\n])*+(?:\\(\r\n|\r|\n)(?:[^"\\\r\n]++|\\(?:\r\n|[\s\S]))*+)?"'
     r"|'(?:[^'\\\r\n]++|\\[^\r\n])*+(?:\\(\r\n|\r|\n)(?:[^'\\\r\n]++|\\(?:\r\n|[\s\S]))*+)?'"
-    r"|`(?:[^`\\\r\n]++|\\[^\r\n])*+(?:(\r\n|\r|\n)(?:[^`\\]++|\\[\s\S])*+)?(?:`|\z)"
+    r"|`(?:[^`\\\r\n]++|\\(?:[^\r\n]|\z))*+(?:\\?(\r\n|\r|\n)(?:[^`\\]++|\\(?:[\s\S]|\z))*+)?(?:`|\z)"
 )
 _MASK_REPLACEMENT = " $1$2$3$4"
 # A code line: one character other than white space and ( ) , : ; [ ] { },

@@ -15,8 +15,8 @@ from repolens.operators import code_metrics as cm
 from repolens.operators import dependencies as dep
 from repolens.operators import graph, models, quality, similarity
 from repolens.operators import search
-from repolens.operators import snapshots
-from repolens.plans import collection, dataset, history, manifest_history, report
+from repolens.operators import snapshots, version_ranges
+from repolens.plans import collection, dataset, history, manifest_history, report, typed_tables
 from repolens.plans.summary import repo_summary as _repo_summary
 from repolens.session import checkpoint_root
 from repolens.sources import archives as archive_source
@@ -303,6 +303,11 @@ def exposure_history(spark: SparkSession, base: str) -> DataFrame:
         t.manifest_snapshots(spark, base), t.advisories(spark, base), t.search_responses(spark, base))
 
 
+def version_range_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Declared version ranges that admit a release with a known advisory."""
+    return version_ranges.version_range_audit(t.manifest_snapshots(spark, base), t.advisories(spark, base))
+
+
 def advisory_fix_lag(spark: SparkSession, base: str) -> DataFrame:
     """Days from each advisory's publication until an affected repository no longer declares the version."""
     return manifest_history.advisory_fix_lag(t.manifest_snapshots(spark, base), t.advisories(spark, base))
@@ -379,14 +384,23 @@ def vulnerability_report(spark: SparkSession, base: str) -> DataFrame:
     return report.vulnerability_report(_parsed_results(spark, base))
 
 
+def _publish(spark: SparkSession, base: str, name: str) -> tuple[DataFrame, DataFrame]:
+    return typed_tables.publish_tables(_parsed_results(spark, base), _out(spark, base, name))
+
+
 def publish_report(spark: SparkSession, base: str) -> DataFrame:
     """Publish every loaded and derived result table; returns the manifest."""
-    return report.publish_report(_parsed_results(spark, base), _out(spark, base, "published_report"))
+    return _publish(spark, base, "published_report")[0]
+
+
+def typed_report_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Publish every result table with its own typed columns; returns the data dictionary."""
+    return _publish(spark, base, "typed_report")[1]
 
 
 def build_results_report(spark: SparkSession, base: str) -> DataFrame:
-    """Whole report job: load, clean, derive and publish; returns the manifest."""
-    return publish_report(spark, base)
+    """Whole report job: load, clean, derive and publish with typed columns; returns each table with its columns."""
+    return typed_tables.tables_with_columns(*_publish(spark, base, "results_report"))
 
 
 def result_summary_history(spark: SparkSession, base: str) -> DataFrame:
