@@ -13,7 +13,7 @@ from repolens.operators import advisories as adv
 from repolens.operators import audit
 from repolens.operators import code_metrics as cm
 from repolens.operators import dependencies as dep
-from repolens.operators import graph, models, quality, similarity
+from repolens.operators import graph, installed, models, quality, similarity
 from repolens.operators import search
 from repolens.operators import snapshots, version_ranges
 from repolens.plans import collection, dataset, history, manifest_history, report, typed_tables
@@ -308,6 +308,11 @@ def version_range_audit(spark: SparkSession, base: str) -> DataFrame:
     return version_ranges.version_range_audit(t.manifest_snapshots(spark, base), t.advisories(spark, base))
 
 
+def installed_versions(spark: SparkSession, base: str) -> DataFrame:
+    """The version each declared dependency gets from its nearest installed copy."""
+    return installed.installed_versions(t.manifest_snapshots(spark, base))
+
+
 def advisory_fix_lag(spark: SparkSession, base: str) -> DataFrame:
     """Days from each advisory's publication until an affected repository no longer declares the version."""
     return manifest_history.advisory_fix_lag(t.manifest_snapshots(spark, base), t.advisories(spark, base))
