@@ -2,7 +2,7 @@
 
 Two bytes that are neighbours in no token of the vocabulary are never merged, so the text may
 be cut between them. Most texts fall into word-like fragments that way, and few of them differ.
-Each different fragment of a batch is encoded once, by itself, and the ids are put together in order.
+Each different fragment is encoded once, by itself, and the ids are put together in order.
 
 The split pattern of byte-level tokenizers looks ahead after white space and knows contractions
 that begin with an apostrophe. So there is no cut after white space or before an apostrophe.
@@ -11,6 +11,7 @@ that begin with an apostrophe. So there is no cut after white space or before an
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +26,7 @@ from repolens.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 SLICE_BYTES = 1 << 20  # numpy works on so many bytes of text at a time
+KNOWN_FRAGMENTS = 300_000  # whose ids a process remembers (some 60 MB) before it starts afresh
 
 #: Bytes that a byte-level vocabulary writes as the character of the same number; the others follow from 256 on.
 PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -57,6 +59,7 @@ class BytePairs:
             known = all(c in byte_of for c in token)
             tokens[number] = bytes(map(byte_of.__getitem__, token)) if known else token.encode()
         self._tokens = pa.array(tokens, pa.binary())
+        self._known: dict[bytes, bytes] = {}
         self._cuts = np.ones((256, 256), bool)
         for token in tokens:
             self._cuts[list(token[:-1]), list(token[1:])] = False
@@ -68,14 +71,24 @@ class BytePairs:
         width = SLICE_BYTES
         while True:
             stop = min(at + width, len(data))
-            cuts = np.flatnonzero(self._cuts[data[at : stop - 1], data[at + 1 : stop]]) + at + 1
-            edges = np.union1d(cuts, bounds[(bounds > at) & (bounds < stop)])
+            cut = self._cuts[data[at : stop - 1], data[at + 1 : stop]]
+            cut[bounds[(bounds > at) & (bounds < stop)] - at - 1] = True
+            edges = np.flatnonzero(cut) + at + 1
             if stop == len(data):
                 return np.concatenate([[at], edges, [stop]])
             if len(edges):  # the rest belongs to the next slice
                 return np.concatenate([[at], edges])
             width *= 2
 
+    def _ids_of(self, fragments: list[bytes]) -> list[bytes]:
+        """The ids of each fragment as 32-bit values; those of fragments seen before are remembered."""
+        new = [x for x in fragments if x not in self._known]
+        if len(self._known) + len(new) > KNOWN_FRAGMENTS:
+            self._known, new = {}, fragments
+        ids = self._tokenizer.encode_batch_fast([x.decode(errors="replace") for x in new], add_special_tokens=False)
+        self._known.update((x, array("i", y.ids).tobytes()) for x, y in zip(new, ids, strict=True))
+        return [self._known[x] for x in fragments]
+
     def encode(self, column: pa.Array) -> pa.ListArray:
         """The ids of each text; a null or empty text has none."""
         data, bounds = text_bytes(column)
@@ -85,11 +98,9 @@ class BytePairs:
             fragments = pa.Array.from_buffers(
                 pa.binary(), len(edges) - 1,
                 [None, pa.py_buffer((edges - at).astype(np.int32)), pa.py_buffer(data[at : edges[-1]])]).dictionary_encode()
-            different = [fragment.decode(errors="replace") for fragment in fragments.dictionary.to_pylist()]
-            ids = [x.ids for x in self._tokenizer.encode_batch_fast(different, add_special_tokens=False)]
-            lengths, which = np.array([len(x) for x in ids]), fragments.indices.to_numpy()
-            found.append(np.concatenate([np.array(x, np.int32) for x in ids])[
-                _picked((np.cumsum(lengths) - lengths)[which], lengths[which])])
+            ids, which = self._ids_of(fragments.dictionary.to_pylist()), fragments.indices.to_numpy()
+            lengths = np.array(list(map(len, ids))) // 4
+            found.append(np.frombuffer(b"".join(ids), np.int32)[_picked((np.cumsum(lengths) - lengths)[which], lengths[which])])
             ends = total + np.concatenate([[0], np.cumsum(lengths[which])])
             inside = (bounds > at) & (bounds <= edges[-1])
             before[inside] = ends[np.searchsorted(edges, bounds[inside])]
