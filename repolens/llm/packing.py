@@ -27,7 +27,7 @@ from repolens.sources.tables import read_table
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
-KNOWN_WORDS = 1_000_000  # words whose ids a process remembers (some 200 MB) before it starts afresh
+KNOWN_WORDS = 300_000  # words whose ids a process remembers (some 60 MB) before it starts afresh
 
 Batches = Iterator[pa.RecordBatch]
 
