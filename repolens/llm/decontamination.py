@@ -15,8 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.llm.exact_dedup import quoted
-from repolens.llm.storage import Scratch, addressed, as_stored, free_name, text_or_empty
+from repolens.llm.storage import Scratch, addressed, as_stored, text_or_empty, without_rows
 from repolens.sources.tables import read_table
 
 WINDOW = 13  # words
@@ -98,11 +97,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those of which benchmark passages make up a twentieth or more. All columns are kept."""
     scratch = Scratch(docs.sparkSession, "decontamination")
     docs = as_stored(docs, scratch)
-    file, row = free_name(docs, "row_file"), free_name(docs, "row_index")
-    bad = find_items(docs, items, scratch).where(is_contaminated()).select(
-        F.col("file").alias(file), F.col("row").alias(row))
-    return (addressed(docs, scratch, file, row).join(bad, [file, row], "left_anti")
-            .select(*map(quoted, docs.columns)))
+    return without_rows(docs, find_items(docs, items, scratch).where(is_contaminated()), scratch)
 
 
 def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repolens.llm.storage import Scratch, addressed, as_stored, free_name, text_or_empty
+from repolens.llm.storage import Scratch, addressed, as_stored, text_or_empty, without_rows
 from repolens.sources.tables import read_table
 
 #: A digest with more than this share of all rows is surely found frequent; at most 1 / share digests are.
@@ -59,14 +59,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each text; see ``label_copies`` for which stays. All columns are kept."""
     scratch = Scratch(docs.sparkSession, "exact-dedup")
     docs = as_stored(docs, scratch)
-    file, row = free_name(docs, "row_file"), free_name(docs, "row_index")
-    kept = label_copies(docs, scratch).where("kept").select(F.col("file").alias(file), F.col("row").alias(row))
-    return addressed(docs, scratch, file, row).join(kept, [file, row], "left_semi").select(*map(quoted, docs.columns))
-
-
-def quoted(name: str) -> str:
-    """A column name as Spark reads it whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
+    return without_rows(docs, label_copies(docs, scratch).where("not kept"), scratch)
 
 
 def exact_copies(spark: SparkSession, base: str) -> DataFrame:

@@ -24,41 +24,79 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.llm.components import connected_components
-from repolens.llm.exact_dedup import quoted
-from repolens.llm.storage import Scratch, addressed, as_stored, free_name
+from repolens.llm.storage import Scratch, addressed, as_stored, without_rows
 from repolens.llm.words import mix, shingle_sets
 from repolens.sources.tables import read_table
 
 BUCKET_BITS = 20  # n-grams are counted in 2 ** BUCKET_BITS buckets to order them by rarity
 SLICES = 256  # parts in which the tasks' counts are added up
-ACTIVE_BUCKETS = 1 << 20  # bound of the broadcast that picks the sets to compare
+ACTIVE_BUCKETS = 1 << 20  # groups of sets, of which those with a candidate are looked up
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _sets(size: int) -> Callable[[Batches], Batches]:
-    """doc_id, text, file, row -> doc_id, file, row, n, set_id and, once in a task for each set, its sketch and shingles.
+def _set_id(shingles: np.ndarray) -> int:
+    """A 64-bit digest of a set, as each shingle is one of some words."""
+    return int(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64))
 
-    ``set_id`` is a 64-bit digest of the set, as each shingle is.
-    """
+
+def _bucket_counts(size: int) -> Callable[[Batches], Batches]:
+    """text -> how many n-grams fall into each bucket, as a row for each slice of the buckets."""
+    def run(batches: Batches) -> Batches:
+        counts = np.zeros(1 << BUCKET_BITS, np.int64)
+        for batch in batches:
+            found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column("text"), size)])
+            counts += np.bincount((found & np.uint64(len(counts) - 1)).astype(np.int64), minlength=len(counts))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(SLICES), pa.int32()), pa.array([part.tobytes() for part in np.split(counts, SLICES)])],
+            ["slice", "counts"])
+    return run
+
+
+def _prefix(shingles: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
+    """The n-grams that a set must show, from rare to common."""
+    shown = len(shingles) + (-len(shingles) * percent) // 100 + 1
+    order = ranks[(shingles & np.uint64(len(ranks) - 1)).astype(np.int64)] << np.uint64(64 - BUCKET_BITS)
+    order |= shingles >> np.uint64(BUCKET_BITS)
+    return np.sort(np.partition(order, shown - 1)[:shown]).view(np.int64)
+
+
+def _sets(size: int, ranks: np.ndarray, percent: int) -> Callable[[Batches], Batches]:
+    """doc_id, text, file, row -> doc_id, file, row, n, set_id and, once in a task for each set, its sketch and prefix."""
     def run(batches: Batches) -> Batches:
         seen: set[int] = set()
         for batch in batches:
-            n, ids, sketches, sets = [], [], [], []
+            n, ids, sketches, shown = [], [], [], []
             for shingles in shingle_sets(batch.column("text"), size):
+                key = _set_id(shingles) if len(shingles) else None
+                new = key is not None and key not in seen
+                seen.add(key)
                 n.append(len(shingles))
-                key = None
-                if len(shingles):
-                    key = int(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64))
                 ids.append(key)
-                new = key is not None and key not in seen
                 sketches.append(_sketch(shingles) if new else None)
-                sets.append(shingles.tobytes() if new else None)
-                seen.add(key)
+                shown.append(_prefix(shingles, ranks, percent) if new else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("file"), batch.column("row"), pa.array(n, pa.int32()),
-                 pa.array(ids, pa.int64()), pa.array(sketches, pa.binary()), pa.array(sets, pa.binary())],
-                ["doc_id", "file", "row", "n", "set_id", "sketch", "shingles"])
+                 pa.array(ids, pa.int64()), pa.array(sketches, pa.binary()), pa.array(shown, pa.list_(pa.int64()))],
+                ["doc_id", "file", "row", "n", "set_id", "sketch", "shown"])
+    return run
+
+
+def _whole_sets(size: int, active: np.ndarray) -> Callable[[Batches], Batches]:
+    """text -> set_id, n and all shingles of the sets in active buckets, once in a task for each set."""
+    def run(batches: Batches) -> Batches:
+        seen: set[int] = set()
+        for batch in batches:
+            n, ids, sets = [], [], []
+            for shingles in shingle_sets(batch.column("text"), size):
+                key = _set_id(shingles) if len(shingles) else None
+                if key is not None and active[key & (ACTIVE_BUCKETS - 1)] and key not in seen:
+                    seen.add(key)
+                    n.append(len(shingles))
+                    ids.append(key)
+                    sets.append(shingles.tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(n, pa.int32()), pa.array(sets, pa.binary())], ["set_id", "n", "shingles"])
     return run
 
 
@@ -73,23 +111,6 @@ def _sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(odd.astype(bool)).tobytes()
 
 
-def _stored(column: pa.Array, kind: str = "<u8") -> np.ndarray:
-    """The values of all rows of a binary column without nulls, after one another."""
-    bounds = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
-    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]].view(kind)
-
-
-def _bucket_counts(batches: Batches) -> Batches:
-    """shingles -> how many fall into each bucket, as a row for each slice of the buckets."""
-    counts = np.zeros(1 << BUCKET_BITS, np.int64)
-    for batch in batches:
-        buckets = _stored(batch.column("shingles")) & np.uint64((1 << BUCKET_BITS) - 1)
-        counts += np.bincount(buckets.astype(np.int64), minlength=len(counts))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(range(SLICES), pa.int32()), pa.array([part.tobytes() for part in np.split(counts, SLICES)])],
-        ["slice", "counts"])
-
-
 def _add_slices(batches: Batches) -> Batches:
     """Adds up the counts of all rows of a slice."""
     sums: dict[int, np.ndarray] = {}
@@ -100,30 +121,6 @@ def _add_slices(batches: Batches) -> Batches:
         [pa.array(sums, pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["slice", "counts"])
 
 
-def _prefixes(ranks: np.ndarray, percent: int) -> Callable[[Batches], Batches]:
-    """set_id, n, shingles -> a row for each n-gram that the set must show, with its place from rare to common."""
-    low = np.uint64((1 << BUCKET_BITS) - 1)
-    shift, rest = np.uint64(64 - BUCKET_BITS), np.uint64(BUCKET_BITS)
-
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            tokens, sizes = [], []
-            for value in batch.column("shingles"):
-                shingles = np.frombuffer(value.as_buffer(), np.uint64)
-                shown = len(shingles) + (-len(shingles) * percent) // 100 + 1
-                order = (ranks[(shingles & low).astype(np.int64)] << shift) | (shingles >> rest)
-                tokens.append(np.sort(np.partition(order, shown - 1)[:shown]))
-                sizes.append(shown)
-            if sizes:
-                index = np.repeat(np.arange(len(sizes)), sizes)
-                at = np.arange(len(index)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(tokens).view(np.int64)), batch.column("set_id").take(pa.array(index)),
-                     batch.column("n").take(pa.array(index)), pa.array(at.astype(np.int32))],
-                    ["token", "set_id", "n", "at"])
-    return run
-
-
 def _least_overlap(n1: int, n2: int, percent: int) -> int:
     """How many shingles two similar sets of these sizes share at least."""
     return -(-percent * (n1 + n2) // (100 + percent))
@@ -168,46 +165,55 @@ def link_texts(docs: DataFrame, size: int, percent: int, scratch: Scratch) -> Da
     n_shingles and component_id, the smallest doc_id of the group. A null or empty
     text has no shingles and links with nothing. Null ids count as larger than others.
     """
-    sets = scratch.keep(
-        addressed(docs.select("doc_id", F.col("text").cast("string").alias("text")), scratch, "file", "row")
-        .mapInArrow(_sets(size), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, file long, row long, "
-                                 "n int, set_id long, sketch binary, shingles binary"), "sets")
-    stored = sets.where(F.col("shingles").isNotNull())
-    counted = (stored.select("shingles").mapInArrow(_bucket_counts, "slice int, counts binary")
+    work = Scratch(docs.sparkSession, "links")  # tables that only this function reads
+    stored = addressed(docs.select("doc_id", F.col("text").cast("string").alias("text")), scratch, "file", "row")
+    counted = (stored.select("text").mapInArrow(_bucket_counts(size), "slice int, counts binary")
                .repartition("slice").mapInArrow(_add_slices, "slice int, counts binary")
                .orderBy("slice").toPandas())  # 8 MB, however many rows there are
     counts = np.frombuffer(b"".join(counted["counts"]) or bytes(8 << BUCKET_BITS), np.int64)
     ranks = np.empty(len(counts), np.uint64)
     ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint64)
-
-    shown = stored.select("set_id", "n", "shingles").mapInArrow(
-        _prefixes(ranks, percent), "token long, set_id long, n int, at int")
-    hub = F.min(F.struct("at", (-F.col("n")).alias("less"), "set_id", "n")).alias("hub")
-    shared = (shown.groupBy("token").agg(hub, F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-              .where("first != last").select("token", "hub"))
-    posts = scratch.keep(shown.join(shared, "token").select("token", F.struct("set_id", "n", "at").alias("p"), "hub"),
-                         "posts")
+    sets = work.keep(stored.mapInArrow(
+        _sets(size, ranks, percent), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, file long, row long, n int, "
+                                     "set_id long, sketch binary, shown array<long>"), "sets")
+
+    shown = sets.where(F.col("shown").isNotNull()).select("set_id", "n", F.posexplode("shown").alias("at", "token"))
+    shared = (shown.groupBy("token").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
+              .where("first != last").select("token"))
+    shared_shown = work.keep(shown.join(shared, "token", "left_semi"), "shared")
+    hubs = shared_shown.groupBy("token").agg(F.min(F.struct("at", (-F.col("n")).alias("less"), "set_id", "n")).alias("hub"))
+    posts = work.keep(shared_shown.join(hubs, "token").select("token", F.struct("set_id", "n", "at").alias("p"), "hub"), "posts")
+    work.drop("shared")
+    bucket = F.col("set_id").bitwiseAND(ACTIVE_BUCKETS - 1)
 
     def passing(pairs: DataFrame, column: str, test: Callable[..., bool], name: str) -> DataFrame:
-        bucket = F.pmod(F.xxhash64("set_id"), F.lit(ACTIVE_BUCKETS))
         active = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).select(bucket.alias("bucket")).distinct()
-        chosen = (stored.select("set_id", "n", column).join(F.broadcast(active), bucket == F.col("bucket"), "left_semi")
-                  .dropDuplicates(["set_id"]))
+        if column == "sketch":
+            chosen = sets.where("sketch is not null").select("set_id", "n", "sketch").join(
+                F.broadcast(active), bucket == F.col("bucket"), "left_semi")
+        else:
+            used = np.zeros(ACTIVE_BUCKETS, bool)
+            used[active.toArrow()["bucket"].to_numpy()] = True
+            chosen = stored.select("text").mapInArrow(_whole_sets(size, used), "set_id long, n int, shingles binary")
+        chosen = work.keep(chosen.dropDuplicates(["set_id"]), f"{name}-sets")
         both = (pairs.join(chosen.select(F.col("set_id").alias("a"), F.col("n").alias("n1"), F.col(column).alias("x")), "a")
                 .join(chosen.select(F.col("set_id").alias("b"), F.col("n").alias("n2"), F.col(column).alias("y")), "b"))
-        return scratch.keep(both.mapInArrow(_pairs_where(test, percent), "a long, b long"), name)
+        passed = work.keep(both.mapInArrow(_pairs_where(test, percent), "a long, b long"), name)
+        work.drop(f"{name}-sets")
+        return passed
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = scratch.keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-                             f"{name}-pairs")
+        pairs = work.keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+                          f"{name}-pairs")
         likely = passing(pairs, "sketch", _sketches_allow, f"{name}-likely")
+        work.drop(f"{name}-pairs")
         return passing(likely, "shingles", _sets_similar, name)
 
     # each set is first compared with one hub only, the one it shows most n-grams of
     near_hub = verified(posts.where(F.col("p.set_id") != F.col("hub.set_id")).where(_may_link("p", "hub", percent))
                         .groupBy(F.col("p.set_id").alias("a"), F.col("hub.set_id").alias("b")).agg(F.count("*").alias("common"))
                         .groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b")), "hub-links")
-    groups = scratch.keep(connected_components(near_hub, scratch, "first"), "groups")
+    groups = work.keep(connected_components(near_hub, work, "first"), "groups")
 
     def group_of(column: str) -> DataFrame:
         return groups.select(F.col("node").alias(column), F.col("component").alias(f"{column}_group"))
@@ -220,7 +226,7 @@ def link_texts(docs: DataFrame, size: int, percent: int, scratch: Scratch) -> Da
     across = (known.join(apart, "token").where(F.col("own") != F.col("other")).where(_may_link("p", "q", percent))
               .select(F.col("p.set_id").alias("a"), F.col("q.set_id").alias("b")))
     more = verified(across, "other-links")
-    groups = scratch.keep(connected_components(near_hub.unionByName(more), scratch, "last"), "all-groups")
+    groups = work.keep(connected_components(near_hub.unionByName(more), work, "last"), "all-groups")
 
     members = sets.select("doc_id", "file", "row", F.col("n").cast("long").alias("n_shingles"), "set_id")
     members = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
@@ -229,7 +235,7 @@ def link_texts(docs: DataFrame, size: int, percent: int, scratch: Scratch) -> Da
     result = scratch.keep(members.join(smallest, "component", "left").select(
         "doc_id", "file", "row", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "component"),
         "result")
-    scratch.drop("sets", "posts")
+    work.drop()
     return result
 
 
@@ -240,14 +246,10 @@ def keep_one_of_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> Da
     """
     scratch = Scratch(docs.sparkSession, "similar-texts")
     docs = as_stored(docs, scratch)
-    file, row = free_name(docs, "row_file"), free_name(docs, "row_index")
-    linked = link_texts(docs, size, percent, scratch)
+    linked = link_texts(docs, size, percent, scratch).where("component is not null")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "file", "row")
-    first = linked.where("component is not null").groupBy("component").agg(F.min(place).alias("first")).select("first.*")
-    stay = first.select("file", "row").unionByName(linked.where("component is null").select("file", "row"))
-    return (addressed(docs, scratch, file, row)
-            .join(stay.select(F.col("file").alias(file), F.col("row").alias(row)), [file, row], "left_semi")
-            .select(*map(quoted, docs.columns)))
+    first = linked.groupBy("component").agg(F.min(place).alias("first")).select("first.file", "first.row")
+    return without_rows(docs, linked.join(first, ["file", "row"], "left_anti"), scratch)
 
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
