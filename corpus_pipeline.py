@@ -58,4 +58,5 @@ def run(spark: SparkSession, base: str) -> DataFrame:
     scratch, docs = Scratch(spark, "corpus"), read_table(spark, base, "documents")
     for step, (_, stage) in enumerate(STAGES):
         docs = scratch.keep(stage(spark, docs, base), f"stage-{step}")
+        scratch.drop(f"stage-{step - 1}")
     return docs
