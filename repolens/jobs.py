@@ -13,6 +13,7 @@ from repolens.operators import advisories as adv
 from repolens.operators import audit
 from repolens.operators import code_metrics as cm
 from repolens.operators import dependencies as dep
+from repolens.operators import dependency_usage as usage
 from repolens.operators import graph, installed, models, quality, similarity
 from repolens.operators import search
 from repolens.operators import snapshots, version_ranges
@@ -134,6 +135,11 @@ def dependency_edges(spark: SparkSession, base: str) -> DataFrame:
     return dep.dependency_edges(t.source_files(spark, base))
 
 
+def dependency_usage(spark: SparkSession, base: str) -> DataFrame:
+    """Per repository and package: whether a manifest declares it and how many files import it."""
+    return usage.dependency_usage(t.source_files(spark, base))
+
+
 def package_popularity(spark: SparkSession, base: str) -> DataFrame:
     """Per package: how many repositories and manifests declare it."""
     return dep.package_popularity(t.source_files(spark, base))
