@@ -233,6 +233,11 @@ def dependency_drift(spark: SparkSession, base: str) -> DataFrame:
     return history.dependency_drift(t.source_files(spark, base))
 
 
+def migration_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Mean changes in size, complexity and vulnerable packages with and without a dropped dependency."""
+    return history.migration_effect(t.source_files(spark, base), t.advisories(spark, base))
+
+
 def scope_to_path(spark: SparkSession, base: str) -> DataFrame:
     """Current files restricted to each repository's audited folder."""
     return dataset.scope_to_path(t.source_files(spark, base), t.audit_records(spark, base))
@@ -253,7 +258,9 @@ def repo_dataset(spark: SparkSession, base: str) -> DataFrame:
 
 def rq1_exposure(spark: SparkSession, base: str) -> DataFrame:
     """Correlations between dependency counts and advisory exposure."""
-    return dataset.rq1_exposure(_dataset(spark, base))
+    exposure = dataset.scoped_exposure(t.source_files(spark, base), t.advisories(spark, base), t.audit_records(spark, base))
+    stars = search.latest_repos(t.search_responses(spark, base)).select("repo", "stars")
+    return dataset.rq1_exposure(exposure.join(stars, "repo", "left"))
 
 
 def rq2_size_complexity(spark: SparkSession, base: str) -> DataFrame:

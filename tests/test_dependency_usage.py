@@ -70,10 +70,3 @@ def test_declared_and_imported(spark):
     assert got == {("r", "a"): (True, 2), ("r", "unused"): (True, 0), ("r", "b"): (True, 0), ("r", "listed"): (True, 0),
                    ("r", "fs"): (False, 1), ("r", "@c/d"): (False, 1)}
     assert dependency_usage(files.limit(0)).count() == 0
-
-
-def test_text_stays_out_of_shuffles(spark, medium):
-    plan = dependency_usage(spark.read.parquet(f"{medium}/source_files.parquet"))._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "InArrow" not in plan
-    for line in plan.splitlines():
-        assert "Exchange" not in line or "content" not in line

@@ -1,5 +1,6 @@
 """Snapshot history, per-file tables and near-duplicate pairs against brute force."""
 
+import datetime as dt
 import hashlib
 import re
 from collections import defaultdict
@@ -60,6 +61,28 @@ def test_snapshot_delta(spark, medium, snapshots_py):
     assert_same(history.snapshot_delta(t.source_files(spark, medium)).collect(), want)
 
 
+def test_migration_effect(spark):
+    """Made-up snapshots: ``a`` drops a runtime package, ``b`` only moves one, ``c`` has one snapshot, ``d`` no manifest."""
+    old, new = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    manifest = '{"dependencies": {%s}, "devDependencies": {%s}}'
+    rows = [
+        ("a", "package.json", manifest % ('"x": "1.0.0", "y": "1"', ""), old), ("a", "a.js", "f()\ng()\nh()", old),
+        ("a", "package.json", manifest % ('"y": "1", "new": "1"', ""), new), ("a", "a.js", "f()", new), ("a", "a.js", "f()", new),
+        ("b", "package.json", manifest % ('"y": "1"', '"z": "1"'), old), ("b", "b.js", "f()", old),
+        ("b", "sub/package.json", manifest % ('"y": "1", "x": "^1.0.0"', ""), new), ("b", "b.js", "f()\nif (a && b) g()", new),
+        ("b", "package.json", manifest % ('"gone": "1"', ""), dt.datetime(2024, 1, 1)),
+        ("c", "package.json", manifest % ('"x": "1"', ""), new),
+        ("d", "d.js", "function f() { if (a) b() }", old), ("d", "d.js", "function f() { }", new),
+    ]
+    files = spark.createDataFrame(rows, "repo string, path string, content string, collected_at timestamp").selectExpr(
+        "*", "cast(octet_length(content) as long) as size_bytes")
+    advisories = spark.createDataFrame(
+        [("CVE-1", "x", "1.0.0"), ("CVE-2", "x", None), ("CVE-2", "x", None)], "advisory_id string, package string, version string"
+    ).selectExpr("*", "'low' as severity", "timestamp '2025-01-01' as published_at")
+    got = {r.dropped: tuple(r)[1:] for r in history.migration_effect(files, advisories).collect()}
+    assert got == {True: (1, -2.0, 0.0, -1.0), False: (2, 0.5, -0.5, 0.5)}
+
+
 def test_dependency_drift(spark, medium, snapshots_py):
     want = []
     for repo, snaps in snapshots_py.items():
