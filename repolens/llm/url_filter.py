@@ -91,8 +91,8 @@ def _look_up(pages: DataFrame, facts: DataFrame, keys: list[str], value: str, al
             .withColumn(value, F.coalesce(f"hot.{value}", "cold")).drop("hot", "cold", "place"))
 
 
-def add_templates(pages: DataFrame) -> DataFrame:
-    """``pages`` with ``template``.
+def add_templates(pages: DataFrame, scratch: Scratch) -> DataFrame:
+    """``pages`` with ``template``; the branches of each level are written, so that the next ones need not count them again.
 
     They have page_id, host, path, blocked (true, false or null if not known) and named, the number of
     leading segments that the page's rule names, or null.
@@ -104,8 +104,9 @@ def add_templates(pages: DataFrame) -> DataFrame:
     out = pages.withColumn("template", F.lit(""))
     for level in range(1, DEPTH + 1):
         out = out.withColumn("level", F.lit(level)).withColumn("segment", segment).drop("level")
-        nodes = out.groupBy("host", "template", "segment").agg(
-            F.count(F.lit(1)).alias("pages"), known.alias("known"), blocked.alias("bad"), F.coalesce(F.max("named") >= level, F.lit(False)).alias("by_name"))
+        nodes = scratch.keep(out.groupBy("host", "template", "segment").agg(
+            F.count(F.lit(1)).alias("pages"), known.alias("known"), blocked.alias("bad"), F.coalesce(F.max("named") >= level, F.lit(False)).alias("by_name")),
+            f"branches-{level}")
         total = nodes.groupBy("host", "template").agg(F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad"))
         rest = F.col("all_known") - F.col("known")
         share = (F.col("all_bad") + 1) / (F.col("all_known") + 2)
@@ -135,13 +136,14 @@ def judge_urls(urls: DataFrame, rules: tuple[Rule, ...], known: Column | None =
     ruled = urls.select("page_id", host.alias("host"), path.alias("path"), bad.alias("bad")).withColumn(
         "by_rule", longest_rule(rules))
     # Written once, as every level of the tree reads it again.
-    narrow = Scratch(urls.sparkSession, "urls").keep(ruled.select(
+    scratch = Scratch(urls.sparkSession, "urls")
+    narrow = scratch.keep(ruled.select(
         "page_id", "host", "path", "by_rule", F.coalesce(F.col("by_rule.verdict") == "block", "bad").alias("blocked"),
         "by_rule.named"), "pages")
-    pages = add_templates(narrow)
-    shares = pages.groupBy("host", "template").agg(F.count(F.lit(1)).alias("pages"), (
+    pages = add_templates(narrow, scratch)
+    shares = scratch.keep(pages.groupBy("host", "template").agg(F.count(F.lit(1)).alias("pages"), (
         (F.count(F.when(F.col("blocked"), 1)) + PRIOR_PAGES * PRIOR_SHARE)
-        / (F.count("blocked") + PRIOR_PAGES)).alias("blocked_share"))
+        / (F.count("blocked") + PRIOR_PAGES)).alias("blocked_share")), "templates")
     return _look_up(pages, shares, ["host", "template"], "blocked_share", narrow.count()).select(
         "page_id", "host", "path", F.col("by_rule.rule").alias("rule"),
         F.coalesce("by_rule.verdict", F.when(F.col("blocked_share") >= 0.5, "block").otherwise("allow")).alias("verdict"),
