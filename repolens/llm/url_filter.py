@@ -86,7 +86,9 @@ def _look_up(pages: DataFrame, facts: DataFrame, keys: list[str], value: str, al
     hot = F.col("pages") > HOT_SHARE * all_pages
     known = facts.where(hot).select(*keys, F.struct(value).alias("hot"))
     place = F.when(F.col("hot").isNotNull(), 1 + F.pmod(F.xxhash64("page_id", "path"), F.lit(SPREAD))).otherwise(F.lit(0).cast("long"))
-    rest = facts.where(~hot).select(*keys, F.lit(0).cast("long").alias("place"), F.col(value).alias("cold"))
+    # Always 0, but no literal: Spark would take that out of the join's keys and not spread the pages.
+    zero = F.pmod("pages", F.lit(1)).cast("long")
+    rest = facts.where(~hot).select(*keys, zero.alias("place"), F.col(value).alias("cold"))
     return (pages.join(F.broadcast(known), keys, "left").withColumn("place", place).join(rest, [*keys, "place"], "left")
             .withColumn(value, F.coalesce(f"hot.{value}", "cold")).drop("hot", "cold", "place"))
 
