@@ -119,6 +119,7 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", F.col("source").alias("owner"), "text")
     found = scan_secrets(docs, Scratch(spark, "secrets"))
     names = F.array(*map(F.lit, KINDS))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
     text = F.transform("spans", lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"]))
     return found.select("doc_id", *counts, "base_sha256", F.concat_ws(",", text).alias("spans"))
