@@ -13,14 +13,20 @@ last round instead of from the input.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolens.operators.dependencies import dependency_edges, edges_of_manifests, manifests
+from repolens.operators.snapshots import latest_snapshots
 from repolens.session import checkpoint_root
 
+SET_WORDS = 16  # numbers of 64 bits that together hold a set of repositories
+SET_SIZE = 64 * SET_WORDS
 DAMPING = 0.85
 TOLERANCE = 1e-10
 
@@ -45,33 +51,71 @@ def runtime_start_sets(files: DataFrame) -> DataFrame:
     return e.select("repo", "package").distinct()
 
 
+def _numbered_repos(files: DataFrame) -> DataFrame:
+    """Every repository with a place of its own: (repo, block, place), ``SET_SIZE`` places to a block."""
+    number = F.monotonically_increasing_id()
+    repos = _materialize(latest_snapshots(files).select("repo").select("repo", number.alias("_n")))
+    return repos.select("repo", F.floor(F.col("_n") / SET_SIZE).alias("block"), (F.col("_n") % SET_SIZE).cast("int").alias("place"))
+
+
+def _joint_set(column: str) -> Column:
+    """The union of the sets of a group; the empty set if it has none."""
+    return F.array(*(F.coalesce(F.bit_or(F.get(column, F.lit(k))), F.lit(0).cast("long")) for k in range(SET_WORDS)))
+
+
 def reachable_from(starts: DataFrame, graph: DataFrame) -> DataFrame:
-    """Breadth-first search per group: (repo, package, dist) for every package reached.
+    """Breadth-first search for many repositories at once: (package, block, repos, dist).
 
-    ``starts`` holds (repo, package) at distance 0. Each round joins the
-    frontier with the edges and keeps only packages not reached before, so a
-    package's distance is its shortest path from the start set.
+    ``starts`` holds (package, block, place) at distance 0. ``repos`` is the set, one bit for each place, of
+    the block's repositories whose shortest path to the package has length ``dist``, so the many
+    repositories that reach the same packages share rows. Each round passes the sets that are new
+    along the edges and keeps the repositories that had not reached a package before.
     """
-    frontier = _materialize(starts.select("repo", "package", F.lit(0).alias("dist")))
+    own = F.transform(F.sequence(F.lit(0), F.lit(SET_WORDS - 1)), lambda word: F.when(
+        word == F.floor(F.col("place") / 64), F.expr("shiftleft(1L, place % 64)")).otherwise(F.lit(0).cast("long")))
+    frontier = _materialize(starts.select("package", "block", own.alias("repos")).groupBy("package", "block")
+                            .agg(_joint_set("repos").alias("repos")).withColumn("dist", F.lit(0)))
     rounds = [frontier]
     edges = _materialize(graph.select(F.col("src").alias("package"), "dst"))
     for step in count(1):
-        visited = _union(rounds)
-        nxt = (
-            frontier.join(edges, "package")
-            .select("repo", F.col("dst").alias("package"))
-            .distinct()
-            .join(visited.select("repo", "package"), ["repo", "package"], "left_anti")
-            .withColumn("dist", F.lit(step))
-        )
-        nxt = _materialize(nxt)
-        if nxt.isEmpty():
+        passed = frontier.join(edges, "package").select(F.col("dst").alias("package"), "block", "repos")
+        known = _union(rounds).select("package", "block", F.col("repos").alias("known"))
+        both = passed.unionByName(known, allowMissingColumns=True).groupBy("package", "block").agg(
+            _joint_set("repos").alias("repos"), _joint_set("known").alias("known"))
+        new = both.select("package", "block", F.zip_with(
+            "repos", "known", lambda x, y: x.bitwiseAND(F.bitwise_not(y))).alias("repos"), F.lit(step).alias("dist"))
+        frontier = _materialize(new.where(F.exists("repos", lambda x: x != 0)))
+        if frontier.isEmpty():
             break
-        rounds.append(nxt)
-        frontier = nxt
+        rounds.append(frontier)
     return _union(rounds)
 
 
+def _count_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """block, dist, repos -> block, dist, place, packages: how many of the sets hold each place."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(name).to_numpy().astype(np.int64) for name in ("block", "dist")], axis=1)
+        order = np.lexsort(keys.T)
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
+        sets = batch.column("repos").flatten().to_numpy().reshape(-1, SET_WORDS)[order].astype("<i8")
+        bits = np.unpackbits(sets.view(np.uint8), axis=1, bitorder="little")
+        packages = np.add.reduceat(bits, first, axis=0, dtype=np.int64)
+        group, place = np.nonzero(packages)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys[first][group, 0]), pa.array(keys[first][group, 1].astype(np.int32)), pa.array(place.astype(np.int32)),
+             pa.array(packages[group, place])], ["block", "dist", "place", "packages"])
+
+
+def _reached_packages(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All repositories with their places, and the packages that they reach."""
+    repos = _numbered_repos(files)
+    starts = runtime_start_sets(files).join(repos, "repo").select("package", "block", "place")
+    return repos, reachable_from(starts, package_graph(files))
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     """Union of the checkpointed rounds (each is small and already written)."""
     out = parts[0]
@@ -82,16 +126,14 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def dependency_closure(files: DataFrame) -> DataFrame:
     """Per repository: direct runtime packages, packages reachable through the graph, and greatest depth."""
-    starts = runtime_start_sets(files)
-    reached = reachable_from(starts, package_graph(files))
-    g = reached.groupBy("repo").agg(
-        F.count(F.when(F.col("dist") == 0, 1)).alias("direct"),
-        F.count(F.lit(1)).alias("closure"),
-        F.max("dist").cast("int").alias("depth"),
+    repos, reached = _reached_packages(files)
+    counts = reached.select("block", "dist", "repos").mapInArrow(_count_places, "block long, dist int, place int, packages long")
+    g = counts.groupBy("block", "place").agg(
+        F.sum(F.when(F.col("dist") == 0, F.col("packages"))).alias("direct"),
+        F.sum("packages").alias("closure"),
+        F.max("dist").alias("depth"),
     )
-    from repolens.operators.snapshots import latest_snapshots
-
-    return latest_snapshots(files).select("repo").join(g, "repo", "left").select(
+    return repos.join(g, ["block", "place"], "left").select(
         "repo",
         F.coalesce("direct", F.lit(0)).cast("long").alias("direct"),
         F.coalesce("closure", F.lit(0)).cast("long").alias("closure"),
@@ -101,14 +143,12 @@ def dependency_closure(files: DataFrame) -> DataFrame:
 
 def compromise_impact(files: DataFrame) -> DataFrame:
     """Per package that a repository reaches: repositories that declare it, that reach it, and their share of all."""
-    from repolens.operators.snapshots import latest_snapshots
-
-    reached = reachable_from(runtime_start_sets(files), package_graph(files))
-    repos = latest_snapshots(files).count()
+    repos, reached = _reached_packages(files)
+    size = F.aggregate("repos", F.lit(0).cast("long"), lambda n, x: n + F.bit_count(x))
     return reached.groupBy("package").agg(
-        F.count(F.when(F.col("dist") == 0, 1)).alias("direct_repos"),
-        F.count(F.lit(1)).alias("reached_repos"),
-    ).withColumn("share", F.col("reached_repos") / F.lit(repos))
+        F.coalesce(F.sum(F.when(F.col("dist") == 0, size)), F.lit(0)).cast("long").alias("direct_repos"),
+        F.sum(size).alias("reached_repos"),
+    ).withColumn("share", F.col("reached_repos") / F.lit(repos.count()))
 
 
 def distance_to_targets(targets: DataFrame, graph: DataFrame) -> DataFrame:
@@ -147,8 +187,6 @@ def transitive_exposure(files: DataFrame, advisories: DataFrame) -> DataFrame:
         F.count(F.col("depth")).alias("exposed"),
         (F.min("depth") + 1).cast("int").alias("min_depth"),
     )
-    from repolens.operators.snapshots import latest_snapshots
-
     return latest_snapshots(files).select("repo").join(g, "repo", "left").select(
         "repo",
         F.coalesce("direct_vulnerable", F.lit(0)).cast("long").alias("direct_vulnerable"),
