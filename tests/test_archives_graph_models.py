@@ -1,5 +1,6 @@
 """Archives, package-graph jobs and models against plain-Python computations."""
 
+import datetime as dt
 import io
 import math
 import zipfile
@@ -124,6 +125,20 @@ def test_dependency_closure(spark, medium, package_graph_py):
     assert_same(graph.dependency_closure(t.source_files(spark, medium)).collect(), want)
 
 
+def test_repositories_that_reach_the_same_packages_share_rows(spark):
+    repos, at = 2 * graph.SET_SIZE + 76, dt.datetime(2024, 1, 1)
+    texts = {0: '{"name": "a", "dependencies": {"b": "1"}}', 1: '{"name": "b", "dependencies": {"c": "1", "a": "1"}}', 2: "{}"}
+    files = spark.createDataFrame(
+        [(f"r{i}", "package.json", 1, texts.get(i, '{"dependencies": {"a": "1"}}'), None, at) for i in range(repos)],
+        "repo string, path string, size_bytes long, content string, error string, collected_at timestamp").coalesce(1)
+    assert_same(graph.compromise_impact(files).collect(), [
+        ("a", repos - 2, repos - 1, (repos - 1) / repos), ("b", 1, repos - 1, (repos - 1) / repos), ("c", 1, repos - 1, (repos - 1) / repos)])
+    closure = {r.repo: (r.direct, r.closure, r.depth) for r in graph.dependency_closure(files).collect()}
+    assert closure == {"r0": (1, 3, 1), "r1": (2, 3, 1), "r2": (0, 0, 0), **{f"r{i}": (1, 3, 2) for i in range(3, repos)}}
+    _, reached = graph._reached_packages(files)
+    assert reached.count() < 50
+
+
 def test_transitive_exposure(spark, medium, package_graph_py):
     repos, edges, _, declared = package_graph_py
     vulnerable = {r[0] for r in duck(medium, "SELECT DISTINCT package FROM advisories")}
