@@ -7,6 +7,7 @@ from repolens.operators import advisories as adv
 from repolens.operators.search import latest_repos
 from repolens.plans.summary import repo_summary
 from repolens.sources import tables as t
+from repolens.streaming import incremental
 from repolens.streaming.incremental import advisory_alert_stream, collection_volume_stream, incremental_repo_summary
 from repolens.streaming.search_ingest import search_ingest_stream
 
@@ -42,6 +43,26 @@ def test_incremental_summary_equals_batch(spark, small, tmp_path):
     assert rows(out) == rows(repo_summary(files, t.search_responses(spark, small)))
 
 
+def test_incremental_summary_measures_each_file_once(spark, small, tmp_path, monkeypatch):
+    files = t.source_files(spark, small)
+    source, seen = split(files, str(tmp_path / "src"), 2), str(tmp_path / "seen")
+    measure = incremental._measure
+
+    def noted(batches):
+        for batch in batches:
+            with open(seen, "a") as out:
+                out.write("." * batch.num_rows)
+            yield batch
+
+    def measure_and_note(rows):
+        measured = measure(rows)
+        return measured.mapInArrow(noted, measured.schema)
+
+    monkeypatch.setattr(incremental, "_measure", measure_and_note)
+    incremental_repo_summary(spark, source, t.search_responses(spark, small), str(tmp_path / "out"))
+    assert (tmp_path / "seen").stat().st_size == files.count()
+
+
 def test_weekly_volume(spark, small, tmp_path):
     files = t.source_files(spark, small)
     source = split(files.select("repo", "path", "collected_at", "size_bytes"), str(tmp_path / "src"), 3)
