@@ -13,12 +13,14 @@ last round instead of from the input.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.operators.dependencies import dependency_edges, edges_of_manifests, manifests
@@ -27,6 +29,7 @@ from repolens.session import checkpoint_root
 
 SET_WORDS = 16  # numbers of 64 bits that together hold a set of repositories
 SET_SIZE = 64 * SET_WORDS
+SETS_AT_ONCE = 4  # sets of repositories that are searched for together; more take more disk, fewer more searches
 DAMPING = 0.85
 TOLERANCE = 1e-10
 
@@ -36,6 +39,18 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def _freed_shuffles(spark: SparkSession):
+    """Within it, the shuffle files of each query go when it ends, instead of when the driver collects garbage."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def package_graph(files: DataFrame) -> DataFrame:
     """Distinct edges (src, dst) between packages, from the current trees' manifests."""
     m = manifests(files).where(F.col("valid") & F.col("name").isNotNull())
@@ -63,20 +78,21 @@ def _joint_set(column: str) -> Column:
     return F.array(*(F.coalesce(F.bit_or(F.get(column, F.lit(k))), F.lit(0).cast("long")) for k in range(SET_WORDS)))
 
 
-def reachable_from(starts: DataFrame, graph: DataFrame) -> DataFrame:
+def reachable_from(starts: DataFrame, graph: DataFrame, keep: Callable[[DataFrame], DataFrame] = _materialize) -> DataFrame:
     """Breadth-first search for many repositories at once: (package, block, repos, dist).
 
     ``starts`` holds (package, block, place) at distance 0. ``repos`` is the set, one bit for each place, of
     the block's repositories whose shortest path to the package has length ``dist``, so the many
     repositories that reach the same packages share rows. Each round passes the sets that are new
     along the edges and keeps the repositories that had not reached a package before.
+    ``keep`` stores the rows of a round and reads them again.
     """
     own = F.transform(F.sequence(F.lit(0), F.lit(SET_WORDS - 1)), lambda word: F.when(
         word == F.floor(F.col("place") / 64), F.expr("shiftleft(1L, place % 64)")).otherwise(F.lit(0).cast("long")))
-    frontier = _materialize(starts.select("package", "block", own.alias("repos")).groupBy("package", "block")
-                            .agg(_joint_set("repos").alias("repos")).withColumn("dist", F.lit(0)))
+    frontier = keep(starts.select("package", "block", own.alias("repos")).groupBy("package", "block")
+                    .agg(_joint_set("repos").alias("repos")).withColumn("dist", F.lit(0)))
     rounds = [frontier]
-    edges = _materialize(graph.select(F.col("src").alias("package"), "dst"))
+    edges = graph.select(F.col("src").alias("package"), "dst")
     for step in count(1):
         passed = frontier.join(edges, "package").select(F.col("dst").alias("package"), "block", "repos")
         known = _union(rounds).select("package", "block", F.col("repos").alias("known"))
@@ -84,7 +100,7 @@ def reachable_from(starts: DataFrame, graph: DataFrame) -> DataFrame:
             _joint_set("repos").alias("repos"), _joint_set("known").alias("known"))
         new = both.select("package", "block", F.zip_with(
             "repos", "known", lambda x, y: x.bitwiseAND(F.bitwise_not(y))).alias("repos"), F.lit(step).alias("dist"))
-        frontier = _materialize(new.where(F.exists("repos", lambda x: x != 0)))
+        frontier = keep(new.where(F.exists("repos", lambda x: x != 0)))
         if frontier.isEmpty():
             break
         rounds.append(frontier)
@@ -109,11 +125,33 @@ def _count_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
              pa.array(packages[group, place])], ["block", "dist", "place", "packages"])
 
 
-def _reached_packages(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All repositories with their places, and the packages that they reach."""
-    repos = _numbered_repos(files)
-    starts = runtime_start_sets(files).join(repos, "repo").select("package", "block", "place")
-    return repos, reachable_from(starts, package_graph(files))
+def _reached_packages(files: DataFrame, summarize: Callable[[DataFrame], DataFrame] = lambda reached: reached) -> tuple[
+        DataFrame, DataFrame]:
+    """All repositories with their places, and what ``summarize`` makes of the packages that they reach.
+
+    Most packages may be reached by most repositories. So a few sets of repositories are searched for at a time, and only
+    their summaries are kept: the disk that is needed grows with the packages, not also with the repositories.
+    """
+    spark = files.sparkSession
+    with _freed_shuffles(spark):
+        repos = _numbered_repos(files)
+        starts = _materialize(runtime_start_sets(files).join(repos, "repo").select("package", "block", "place"))
+        graph = _materialize(package_graph(files))
+        blocks = sorted(row.block for row in repos.select("block").distinct().collect())
+        found = []
+        for first in range(0, len(blocks) or 1, SETS_AT_ONCE):
+            folder = f"{checkpoint_root(spark)}/package_search-{uuid4().hex}"
+
+            def keep(rows: DataFrame, folder: str = folder) -> DataFrame:
+                path = f"{folder}/{uuid4().hex}"
+                rows.write.parquet(path)
+                return spark.read.schema(rows.schema).parquet(path)
+
+            some = starts.where(F.col("block").isin(blocks[first:first + SETS_AT_ONCE]))
+            found.append(_materialize(summarize(reachable_from(some, graph, keep))))
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return repos, _union(found)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -126,13 +164,15 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def dependency_closure(files: DataFrame) -> DataFrame:
     """Per repository: direct runtime packages, packages reachable through the graph, and greatest depth."""
-    repos, reached = _reached_packages(files)
-    counts = reached.select("block", "dist", "repos").mapInArrow(_count_places, "block long, dist int, place int, packages long")
-    g = counts.groupBy("block", "place").agg(
-        F.sum(F.when(F.col("dist") == 0, F.col("packages"))).alias("direct"),
-        F.sum("packages").alias("closure"),
-        F.max("dist").alias("depth"),
-    )
+    def count_packages(reached: DataFrame) -> DataFrame:
+        counts = reached.select("block", "dist", "repos").mapInArrow(_count_places, "block long, dist int, place int, packages long")
+        return counts.groupBy("block", "place").agg(
+            F.sum(F.when(F.col("dist") == 0, F.col("packages"))).alias("direct"),
+            F.sum("packages").alias("closure"),
+            F.max("dist").alias("depth"),
+        )
+
+    repos, g = _reached_packages(files, count_packages)
     return repos.join(g, ["block", "place"], "left").select(
         "repo",
         F.coalesce("direct", F.lit(0)).cast("long").alias("direct"),
@@ -143,11 +183,12 @@ def dependency_closure(files: DataFrame) -> DataFrame:
 
 def compromise_impact(files: DataFrame) -> DataFrame:
     """Per package that a repository reaches: repositories that declare it, that reach it, and their share of all."""
-    repos, reached = _reached_packages(files)
     size = F.aggregate("repos", F.lit(0).cast("long"), lambda n, x: n + F.bit_count(x))
-    return reached.groupBy("package").agg(
+    repos, counts = _reached_packages(files, lambda reached: reached.groupBy("package").agg(
         F.coalesce(F.sum(F.when(F.col("dist") == 0, size)), F.lit(0)).cast("long").alias("direct_repos"),
-        F.sum(size).alias("reached_repos"),
+        F.sum(size).alias("reached_repos")))
+    return counts.groupBy("package").agg(
+        F.sum("direct_repos").alias("direct_repos"), F.sum("reached_repos").alias("reached_repos"),
     ).withColumn("share", F.col("reached_repos") / F.lit(repos.count()))
 
 

@@ -8,6 +8,7 @@ from collections import defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import plain_rules as ref
 from conftest import assert_same, duck
@@ -139,6 +140,26 @@ def test_repositories_that_reach_the_same_packages_share_rows(spark):
     assert reached.count() < 50
 
 
+def test_package_search_leaves_no_shuffle_files(spark, small):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n")
+        return {name for name in files if "/shuffle_" in name}
+
+    before = shuffled()
+    graph.dependency_closure(t.source_files(spark, small))
+    assert shuffled() <= before
+
+
+def test_sets_of_repositories_are_searched_for_in_turn(spark, small, monkeypatch):
+    files = t.source_files(spark, small)
+    want = graph.dependency_closure(files).collect()
+    numbered = graph._numbered_repos
+    monkeypatch.setattr(graph, "SETS_AT_ONCE", 1)
+    monkeypatch.setattr(graph, "_numbered_repos", lambda files: graph._materialize(
+        numbered(files).withColumn("block", F.col("block") * 3 + F.col("place") % 3)))
+    assert_same(graph.dependency_closure(files).collect(), want)
+
+
 def test_transitive_exposure(spark, medium, package_graph_py):
     repos, edges, _, declared = package_graph_py
     vulnerable = {r[0] for r in duck(medium, "SELECT DISTINCT package FROM advisories")}
