@@ -209,3 +209,16 @@ def test_near_duplicates_on_corpus_have_exact_similarity(spark, medium):
         assert (r.repo_a, r.path_a) < (r.repo_b, r.path_b)
         assert r.repo_a != r.repo_b
         assert r.similarity >= similarity.THRESHOLD
+
+
+def test_near_duplicates_take_more_tasks_for_more_text(spark, monkeypatch):
+    # made-up sources: copies in two repositories, one of them collected twice
+    text = " ".join(f"word{i}" for i in range(100))
+    rows = [("a", "x.js", len(text), text), ("a", "x.js", len(text), text), ("b", "y.js", len(text), text), ("c", "z.js", 300, text[:300])]
+    files = spark.createDataFrame([(*r, dt.datetime(2024, 1, 1)) for r in rows],
+                                  "repo string, path string, size_bytes long, content string, collected_at timestamp")
+    monkeypatch.setattr(similarity, "TASK_BYTES", 32)
+    pairs = similarity.near_duplicate_files(files)
+    assert [tuple(r) for r in pairs.collect()] == [("a", "x.js", "b", "y.js", 1.0)]
+    parts = [int(n) for n in re.findall(r"hashpartitioning\(cls\S*, (\d+)\), REPARTITION", pairs._jdf.queryExecution().toString())]
+    assert parts and min(parts) > 32
