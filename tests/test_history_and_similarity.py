@@ -222,3 +222,13 @@ def test_near_duplicates_take_more_tasks_for_more_text(spark, monkeypatch):
     assert [tuple(r) for r in pairs.collect()] == [("a", "x.js", "b", "y.js", 1.0)]
     parts = [int(n) for n in re.findall(r"hashpartitioning\(cls\S*, (\d+)\), REPARTITION", pairs._jdf.queryExecution().toString())]
     assert parts and min(parts) > 32
+
+
+def test_a_task_sends_few_functions_of_each_snapshot(spark):
+    # made-up sources, one of them collected twice
+    text = "\n".join(f"function f{i}(x) {{ {'if (x) x--;' * i} }}" for i in range(30))
+    files = spark.createDataFrame([("a", p, len(text), text, dt.datetime(2024, 1, 1)) for p in ("x.js", "x.js", "y.js")],
+                                  "repo string, path string, size_bytes long, content string, collected_at timestamp").coalesce(1)
+    assert cm.scan_functions(files, top=10).count() <= 20
+    got = sorted((r["rank"], r.path, r.line, r.ccn) for r in cm.complexity_hotspots(files).collect())
+    assert got == [(k + 1, "xy"[k % 2] + ".js", 30 - k // 2, 30 - k // 2) for k in range(10)]
