@@ -7,7 +7,6 @@ from collections import defaultdict
 import numpy as np
 
 from conftest import duck
-from repolens.sources import checkout
 from repolens.functions.jsscan import find_functions
 from repolens.operators import code_metrics as cm
 from repolens.operators.snapshots import LATEST_SNAPSHOT_FILES_SQL
@@ -91,6 +90,6 @@ def test_small_checkouts_share_a_task(spark, tmp_path):
         (tmp_path / "o" / f"r{i}" / ".hidden").mkdir(parents=True)
         (tmp_path / "o" / f"r{i}" / ".hidden" / "_a.js").write_text("a")
     (tmp_path / "o" / "r0" / "link").symlink_to(tmp_path / "o" / "r1")
-    found = checkout.scan_checkout_tree(spark, str(tmp_path))
+    found = scan_checkout_tree(spark, str(tmp_path))
     assert found.rdd.getNumPartitions() == 1
     assert sorted(map(tuple, found.collect())) == sorted((f"o/r{i}", ".hidden/_a.js", 1, "a") for i in range(60))
